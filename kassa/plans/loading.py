@@ -1,7 +1,8 @@
 """Loading the four tables, delivering the reports, and the whole job.
 
 A load validates every rule first and replaces the stored table only when nothing breaks one,
-so a rejected load leaves the previous table as it was. The full refresh empties all four tables,
+so a rejected load leaves the previous table as it was; stored tables are versioned (see
+``kassa.sources.storage``), so a failed write does too. The full refresh empties all four tables,
 loads cities, branches, products and sales in that order, stops at the first rejected table
 (leaving it and the later ones empty), and finally stores two copies of the sales clustered by
 branch and by product for fast lookups. Rerunning replaces every output; nothing appends.
@@ -26,7 +27,7 @@ from kassa.operators.rules import (
 from kassa.plans import classes, reports
 from kassa.session import job_dir
 from kassa.sources import tables
-from kassa.sources.storage import cluster_table, empty_table, replace_table
+from kassa.sources.storage import cluster_table, empty_table, read_table, replace_table
 
 LOAD_ORDER: tuple[tuple[str, TableRules, Callable[[SparkSession, str], DataFrame]], ...] = (
     ("cities", CITY_RULES, tables.cities),
@@ -48,7 +49,7 @@ def load_table(df: DataFrame, rules: TableRules, path: str) -> DataFrame:
 def row_counts(spark: SparkSession, paths: dict[str, str], label: str) -> DataFrame:
     """(label, row_count) per stored table, read back from storage in one job."""
     parts = [
-        spark.read.parquet(path)
+        read_table(spark, path)
         .agg(F.count(F.lit(1)).alias("row_count"))
         .select(F.lit(name).alias(label), "row_count")
         for name, path in paths.items()
@@ -67,7 +68,7 @@ def load_all_tables(spark: SparkSession, tables_dir: str, out_root: str) -> Data
         empty_table(spark, sources[name].schema, paths[name])
     for name, rules, read in LOAD_ORDER:
         load_table(read(spark, tables_dir), rules, paths[name])
-    stored_sales = spark.read.parquet(paths["sales"])
+    stored_sales = read_table(spark, paths["sales"])
     cluster_table(stored_sales, f"{out_root}/sales_by_branch", "branch_key", ("sale_id",))
     cluster_table(stored_sales, f"{out_root}/sales_by_product", "product_key", ("sale_id",))
     return row_counts(spark, paths, "table_name")
@@ -93,8 +94,8 @@ def ranking_reports(
     spark = sales.sparkSession
     work = deliver(spark, {"_tally": reports.branch_tally(sales),
                            "_cells": reports.week_cells(sales)}, out_root)
-    tally = spark.read.parquet(work["_tally"])
-    cells = spark.read.parquet(work["_cells"])
+    tally = read_table(spark, work["_tally"])
+    cells = read_table(spark, work["_cells"])
     outputs = {
         "top_stores": reports.top_stores_of(tally, branches),
         "top_warehouses": reports.top_warehouses_of(tally, branches),
@@ -110,7 +111,7 @@ def time_profiles(sales: DataFrame, out_root: str) -> DataFrame:
     """Store units per hour and per weekday from one scan; returns (report, row_count)."""
     spark = sales.sparkSession
     work = deliver(spark, {"_cells": reports.week_cells(sales)}, out_root)
-    cells = spark.read.parquet(work["_cells"])
+    cells = read_table(spark, work["_cells"])
     outputs = {
         "sales_by_hour": reports.sales_by_hour_of(cells),
         "sales_by_weekday": reports.sales_by_weekday_of(cells),
@@ -126,9 +127,9 @@ def retail_full_run(spark: SparkSession, tables_dir: str, out_root: str) -> Data
     """
     loaded = load_all_tables(spark, tables_dir, f"{out_root}/tables")
     stored = {name: f"{out_root}/tables/{name}" for name, _, _ in LOAD_ORDER}
-    sales = spark.read.parquet(stored["sales"])
-    branches = spark.read.parquet(stored["branches"])
-    cities = spark.read.parquet(stored["cities"])
+    sales = read_table(spark, stored["sales"])
+    branches = read_table(spark, stored["branches"])
+    cities = read_table(spark, stored["cities"])
     ranked = ranking_reports(sales, branches, cities, f"{out_root}/reports")
     profiles = time_profiles(sales, f"{out_root}/profiles")
     classes.save_product_classes(tables.sales(spark, tables_dir), f"{out_root}/product_classes")

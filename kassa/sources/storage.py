@@ -1,26 +1,65 @@
-"""Stored tables: full replacement, empty tables and clustered copies.
+"""Stored tables: versioned replacement, empty tables and clustered copies.
 
-Tables are Parquet datasets at a path. A replacement overwrites the whole dataset, so a rerun
-never appends; callers validate before they replace, because a Parquet overwrite removes the old
-files before the new ones are committed.
+A stored table at ``path`` is a series of versions. Replacing it writes the new rows into a fresh
+folder ``path/data/version=V`` and only then a one-row marker ``path/versions/version=V``;
+readers take the newest marked version. So a rerun never appends, nothing is deleted, and a
+write that fails half-way leaves no marker, keeping the previous version current. Old versions
+stay until the data team's own retention removes them.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import time
+import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+class TableNotFound(LookupError):
+    """No version of the table has been written yet."""
+
+
+def new_version() -> str:
+    """A version name that sorts after every earlier one written from this driver."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
 def replace_table(df: DataFrame, path: str) -> DataFrame:
-    """Overwrite the table at ``path`` with ``df`` and return the stored table."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    """Make ``df`` the current version of the table at ``path`` and return the stored rows."""
+    spark = df.sparkSession
+    version = new_version()
+    data = f"{path}/data/version={version}"
+    df.write.mode("errorifexists").parquet(data)
+    marker = spark.createDataFrame([(dt.datetime.now(),)], "written_at timestamp_ntz")
+    marker.write.mode("errorifexists").parquet(f"{path}/versions/version={version}")
+    return spark.read.parquet(data)
+
+
+def current_version(spark: SparkSession, path: str) -> str | None:
+    try:
+        marks = spark.read.parquet(f"{path}/versions")
+    except AnalysisException as err:
+        if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+    return marks.agg(F.max(F.col("version").cast("string"))).first()[0]
+
+
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """The current version of the table at ``path``."""
+    version = current_version(spark, path)
+    if version is None:
+        raise TableNotFound(path)
+    return spark.read.parquet(f"{path}/data/version={version}")
 
 
 def empty_table(spark: SparkSession, schema: StructType, path: str) -> DataFrame:
-    """Replace the table at ``path`` with no rows of ``schema``."""
+    """Make an empty table of ``schema`` the current version at ``path``."""
     return replace_table(spark.createDataFrame([], schema), path)
 
 

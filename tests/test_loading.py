@@ -20,6 +20,7 @@ from kassa.operators.rules import (
 )
 from kassa.plans import loading
 from kassa.sources import tables
+from kassa.sources.storage import read_table
 from tests.conftest import data_dir
 
 CITY_SCHEMA = "city_id bigint, city_key string, city_name string"
@@ -95,7 +96,7 @@ def test_rejected_load_keeps_previous_table(spark, scratch_dir, rows, ddl, rules
     with pytest.raises(LoadRejected) as err:
         _load(spark, rows, ddl, rules, path)
     assert rule in err.value.violations
-    assert spark.read.parquet(path).count() == len(good)
+    assert read_table(spark, path).count() == len(good)
 
 
 @pytest.mark.parametrize(
@@ -120,7 +121,7 @@ def test_refresh_stops_at_first_rejected_table(spark, scratch_dir):
     with pytest.raises(LoadRejected) as err:
         loading.load_all_tables(spark, data_dir("odd"), scratch_dir)
     assert err.value.table == "branches"
-    counts = {n: spark.read.parquet(os.path.join(scratch_dir, n)).count()
+    counts = {n: read_table(spark, os.path.join(scratch_dir, n)).count()
               for n in ("cities", "branches", "products", "sales")}
     assert counts["cities"] > 0
     assert counts["branches"] == counts["products"] == counts["sales"] == 0
@@ -155,7 +156,7 @@ def test_full_run_on_clean_tables(spark, scratch_dir):
         "sales_by_hour", "sales_by_weekday", "product_classes"}
     assert got["sales"] == spark.read.parquet(os.path.join(source, "t_sales.parquet")).count()
     assert got["top_stores"] == 10 and got["peak_weekday_and_hour"] == 1
-    by_branch = spark.read.parquet(os.path.join(out, "tables", "sales_by_branch"))
+    by_branch = read_table(spark, os.path.join(out, "tables", "sales_by_branch"))
     assert by_branch.count() == got["sales"]
     again = {r["output"]: r["row_count"] for r in
              loading.retail_full_run(spark, source, out).collect()}
