@@ -150,9 +150,12 @@ class LoadRejected(ValueError):
         super().__init__(f"{table} rejected, {listed}")
 
 
-def violations(df: DataFrame, rules: TableRules) -> dict[str, int]:
-    """Counts of rows breaking each rule; empty when the table is sound."""
-    checks = rules.row_rules()
+def violations(
+    df: DataFrame, rules: TableRules, extra: dict[str, Column] | None = None
+) -> dict[str, int]:
+    """Counts of rows breaking each rule, and each ``extra`` row condition (such as malformed
+    source text); empty when the table is sound."""
+    checks = {**(extra or {}), **rules.row_rules()}
     found: dict[str, int] = {}
     if checks:
         counts = df.agg(

@@ -14,6 +14,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from kassa.operators.rules import (
     BRANCH_RULES,
@@ -26,7 +27,7 @@ from kassa.operators.rules import (
 )
 from kassa.plans import classes, reports
 from kassa.session import job_dir
-from kassa.sources import tables
+from kassa.sources import csv_files, tables
 from kassa.sources.storage import cluster_table, empty_table, read_table, replace_table
 
 LOAD_ORDER: tuple[tuple[str, TableRules, Callable[[SparkSession, str], DataFrame]], ...] = (
@@ -37,6 +38,9 @@ LOAD_ORDER: tuple[tuple[str, TableRules, Callable[[SparkSession, str], DataFrame
 )
 
 
+RULES = {name: rules for name, rules, _ in LOAD_ORDER}
+
+
 def load_table(df: DataFrame, rules: TableRules, path: str) -> DataFrame:
     """Validate ``df`` against ``rules`` and replace the table at ``path``; raise LoadRejected
     (storing nothing) when any row breaks a rule."""
@@ -46,6 +50,24 @@ def load_table(df: DataFrame, rules: TableRules, path: str) -> DataFrame:
     return replace_table(rules.stored(df), path)
 
 
+def load_csv_table(spark: SparkSession, csv_path: str, name: str, path: str) -> DataFrame:
+    """Load one table from its CSV file(s), all or nothing, into the table at ``path``.
+
+    The text is parsed once: typed rows with each row's first CSV error are staged as a Parquet
+    version under ``path/staging``, the rules are counted on that columnar copy, and only a
+    sound table becomes the current version at ``path``. Malformed rows and values that lack
+    their column's form count as violations, so a bad row rejects the whole file.
+    """
+    rules = RULES[name]
+    with csv_files.whole_row_parsing(spark):
+        staged = replace_table(csv_files.read_table_csv(spark, csv_path, name), f"{path}/staging")
+    reasons = csv_files.error_reasons(csv_files.COLUMN_KINDS[name])
+    found = violations(staged, rules, {r: F.col("csv_error") == r for r in reasons})
+    if found:
+        raise LoadRejected(rules.name, found)
+    return replace_table(rules.stored(staged), path)
+
+
 def row_counts(spark: SparkSession, paths: dict[str, str], label: str) -> DataFrame:
     """(label, row_count) per stored table, read back from storage in one job."""
     parts = [
@@ -60,20 +82,53 @@ def row_counts(spark: SparkSession, paths: dict[str, str], label: str) -> DataFr
     return out
 
 
-def load_all_tables(spark: SparkSession, tables_dir: str, out_root: str) -> DataFrame:
-    """Full refresh into ``out_root``; returns (table_name, row_count) or raises LoadRejected."""
+def _refresh(
+    spark: SparkSession,
+    out_root: str,
+    stored_schema: Callable[[str], StructType],
+    load: Callable[[str, str], DataFrame],
+) -> DataFrame:
+    """Empty the four tables, load them in order with ``load(name, path)``, then store the
+    clustered sales copies; returns (table_name, row_count)."""
     paths = {name: f"{out_root}/{name}" for name, _, _ in LOAD_ORDER}
-    sources = {name: rules.stored(read(spark, tables_dir)) for name, rules, read in LOAD_ORDER}
     for name, _, _ in LOAD_ORDER:
-        empty_table(spark, sources[name].schema, paths[name])
-    for name, rules, read in LOAD_ORDER:
-        load_table(read(spark, tables_dir), rules, paths[name])
+        empty_table(spark, stored_schema(name), paths[name])
+    for name, _, _ in LOAD_ORDER:
+        load(name, paths[name])
     stored_sales = read_table(spark, paths["sales"])
     cluster_table(stored_sales, f"{out_root}/sales_by_branch", "branch_key", ("sale_id",))
     cluster_table(stored_sales, f"{out_root}/sales_by_product", "product_key", ("sale_id",))
     return row_counts(spark, paths, "table_name")
 
 
+def load_all_tables(spark: SparkSession, tables_dir: str, out_root: str) -> DataFrame:
+    """Full refresh from the Parquet tables in ``tables_dir`` into ``out_root``; returns
+    (table_name, row_count) or raises LoadRejected."""
+    readers = {name: read for name, _, read in LOAD_ORDER}
+    return _refresh(
+        spark,
+        out_root,
+        lambda name: RULES[name].stored(readers[name](spark, tables_dir)).schema,
+        lambda name, path: load_table(readers[name](spark, tables_dir), RULES[name], path),
+    )
+
+
+def load_all_csv_tables(spark: SparkSession, csv_dir: str, out_root: str) -> DataFrame:
+    """Full refresh from the four CSV files in ``csv_dir`` (t_cities.csv, t_branches.csv,
+    t_products.csv, t_sales.csv) into ``out_root``; returns (table_name, row_count) or raises
+    LoadRejected."""
+    def stored_schema(name: str):
+        typed = csv_files.read_table_csv(spark, csv_files.csv_path(csv_dir, name), name)
+        return RULES[name].stored(typed).schema
+
+    return _refresh(
+        spark,
+        out_root,
+        stored_schema,
+        lambda name, path: load_csv_table(spark, csv_files.csv_path(csv_dir, name), name, path),
+    )
+
+
 def deliver(spark: SparkSession, outputs: dict[str, DataFrame], out_root: str) -> dict[str, str]:
     """Store each output under ``out_root``; returns the stored paths by name."""
     paths = {}
@@ -126,13 +181,30 @@ def retail_full_run(spark: SparkSession, tables_dir: str, out_root: str) -> Data
     the eight reports and the class table.
     """
     loaded = load_all_tables(spark, tables_dir, f"{out_root}/tables")
+    return _reports_and_classes(spark, loaded, tables.sales(spark, tables_dir), out_root)
+
+
+def retail_csv_run(spark: SparkSession, csv_dir: str, out_root: str) -> DataFrame:
+    """The whole job from the four CSV files: reload, the eight reports, and product classes
+    over the sales file read in place (fractional quantities kept, as it was exported).
+
+    Stops at the first failure by raising it; returns (output, row_count) like retail_full_run.
+    """
+    loaded = load_all_csv_tables(spark, csv_dir, f"{out_root}/tables")
+    exported = csv_files.scan_sales_csv(spark, csv_files.csv_path(csv_dir, "sales"))
+    return _reports_and_classes(spark, loaded, exported, out_root)
+
+
+def _reports_and_classes(
+    spark: SparkSession, loaded: DataFrame, exported_sales: DataFrame, out_root: str
+) -> DataFrame:
     stored = {name: f"{out_root}/tables/{name}" for name, _, _ in LOAD_ORDER}
     sales = read_table(spark, stored["sales"])
     branches = read_table(spark, stored["branches"])
     cities = read_table(spark, stored["cities"])
     ranked = ranking_reports(sales, branches, cities, f"{out_root}/reports")
     profiles = time_profiles(sales, f"{out_root}/profiles")
-    classes.save_product_classes(tables.sales(spark, tables_dir), f"{out_root}/product_classes")
+    classes.save_product_classes(exported_sales, f"{out_root}/product_classes")
     saved = row_counts(spark, {"product_classes": f"{out_root}/product_classes"}, "output")
     return (
         loaded.withColumnRenamed("table_name", "output")
