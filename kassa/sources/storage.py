@@ -58,6 +58,12 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(f"{path}/data/version={version}")
 
 
+def register_stored(spark: SparkSession, paths: dict[str, str]) -> None:
+    """Name the current version of each stored table as a temporary view of this session."""
+    for name, path in paths.items():
+        read_table(spark, path).createOrReplaceTempView(name)
+
+
 def empty_table(spark: SparkSession, schema: StructType, path: str) -> DataFrame:
     """Make an empty table of ``schema`` the current version at ``path``."""
     return replace_table(spark.createDataFrame([], schema), path)

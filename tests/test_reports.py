@@ -1,10 +1,13 @@
 """Rankings and profiles against their SQL statements, in row order, on two scales and the
 table copy with NULLs, repeated rows and unknown keys."""
 
+import os
+
 import pytest
 
 from kassa.plans import reports
 from kassa.sources import tables
+from kassa.sources.storage import register_stored, replace_table
 from tests.conftest import assert_same, data_dir, duck
 
 CASES = [
@@ -32,3 +35,20 @@ def test_profiles_share_one_total(spark):
     by_hour = reports.sales_by_hour(sales).agg({"units": "sum"}).first()[0]
     by_dow = reports.sales_by_weekday(sales).agg({"units": "sum"}).first()[0]
     assert by_hour == by_dow
+
+
+@pytest.mark.parametrize("job,sql", [(reports.top_stores_job, reports.TOP_STORES_SQL),
+                                     (reports.sales_by_hour_job, reports.SALES_BY_HOUR_SQL)])
+def test_sql_over_the_tables_gives_the_same_report(spark, job, sql):
+    tables_dir = data_dir("odd")
+    got = tables.run_sql(spark, tables_dir, sql).collect()
+    assert got == job(spark, tables_dir).collect()
+
+
+def test_sql_over_stored_tables(spark, scratch_dir):
+    sales = tables.sales(spark, data_dir("odd"))
+    path = os.path.join(scratch_dir, "sales")
+    replace_table(sales.where("quantity > 1"), path)
+    register_stored(spark, {"stored_sales": path})
+    got = spark.sql("SELECT count(*) FROM stored_sales").first()[0]
+    assert got == sales.where("quantity > 1").count()
