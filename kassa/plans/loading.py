@@ -68,13 +68,11 @@ def load_csv_table(spark: SparkSession, csv_path: str, name: str, path: str) ->
     return replace_table(rules.stored(staged), path)
 
 
-def row_counts(spark: SparkSession, paths: dict[str, str], label: str) -> DataFrame:
-    """(label, row_count) per stored table, read back from storage in one job."""
+def counts_of(frames: dict[str, DataFrame], label: str) -> DataFrame:
+    """(label, row_count) per frame, all counted in one job."""
     parts = [
-        read_table(spark, path)
-        .agg(F.count(F.lit(1)).alias("row_count"))
-        .select(F.lit(name).alias(label), "row_count")
-        for name, path in paths.items()
+        df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias(label), "row_count")
+        for name, df in frames.items()
     ]
     out = parts[0]
     for p in parts[1:]:
@@ -93,12 +91,10 @@ def _refresh(
     paths = {name: f"{out_root}/{name}" for name, _, _ in LOAD_ORDER}
     for name, _, _ in LOAD_ORDER:
         empty_table(spark, stored_schema(name), paths[name])
-    for name, _, _ in LOAD_ORDER:
-        load(name, paths[name])
-    stored_sales = read_table(spark, paths["sales"])
-    cluster_table(stored_sales, f"{out_root}/sales_by_branch", "branch_key", ("sale_id",))
-    cluster_table(stored_sales, f"{out_root}/sales_by_product", "product_key", ("sale_id",))
-    return row_counts(spark, paths, "table_name")
+    stored = {name: load(name, paths[name]) for name, _, _ in LOAD_ORDER}
+    cluster_table(stored["sales"], f"{out_root}/sales_by_branch", "branch_key", ("sale_id",))
+    cluster_table(stored["sales"], f"{out_root}/sales_by_product", "product_key", ("sale_id",))
+    return counts_of(stored, "table_name")
 
 
 def load_all_tables(spark: SparkSession, tables_dir: str, out_root: str) -> DataFrame:
@@ -129,13 +125,9 @@ def load_all_csv_tables(spark: SparkSession, csv_dir: str, out_root: str) -> Dat
     )
 
 
-def deliver(spark: SparkSession, outputs: dict[str, DataFrame], out_root: str) -> dict[str, str]:
-    """Store each output under ``out_root``; returns the stored paths by name."""
-    paths = {}
-    for name, df in outputs.items():
-        paths[name] = f"{out_root}/{name}"
-        replace_table(df, paths[name])
-    return paths
+def deliver(outputs: dict[str, DataFrame], out_root: str) -> dict[str, DataFrame]:
+    """Store each output as ``out_root/<name>``; returns the stored rows by name."""
+    return {name: replace_table(df, f"{out_root}/{name}") for name, df in outputs.items()}
 
 
 def ranking_reports(
@@ -146,11 +138,9 @@ def ranking_reports(
     The sales are scanned once for a (branch, product) tally and once for the week cells; both
     are stored and every report is derived from them.
     """
-    spark = sales.sparkSession
-    work = deliver(spark, {"_tally": reports.branch_tally(sales),
-                           "_cells": reports.week_cells(sales)}, out_root)
-    tally = read_table(spark, work["_tally"])
-    cells = read_table(spark, work["_cells"])
+    work = deliver({"_tally": reports.branch_tally(sales), "_cells": reports.week_cells(sales)},
+                   out_root)
+    tally, cells = work["_tally"], work["_cells"]
     outputs = {
         "top_stores": reports.top_stores_of(tally, branches),
         "top_warehouses": reports.top_warehouses_of(tally, branches),
@@ -159,19 +149,17 @@ def ranking_reports(
         "top_cities": reports.top_cities_of(tally, branches, cities),
         "peak_weekday_and_hour": reports.peak_weekday_and_hour_of(cells),
     }
-    return row_counts(spark, deliver(spark, outputs, out_root), "report")
+    return counts_of(deliver(outputs, out_root), "report")
 
 
 def time_profiles(sales: DataFrame, out_root: str) -> DataFrame:
     """Store units per hour and per weekday from one scan; returns (report, row_count)."""
-    spark = sales.sparkSession
-    work = deliver(spark, {"_cells": reports.week_cells(sales)}, out_root)
-    cells = read_table(spark, work["_cells"])
+    cells = deliver({"_cells": reports.week_cells(sales)}, out_root)["_cells"]
     outputs = {
         "sales_by_hour": reports.sales_by_hour_of(cells),
         "sales_by_weekday": reports.sales_by_weekday_of(cells),
     }
-    return row_counts(spark, deliver(spark, outputs, out_root), "report")
+    return counts_of(deliver(outputs, out_root), "report")
 
 
 def retail_full_run(spark: SparkSession, tables_dir: str, out_root: str) -> DataFrame:
@@ -204,8 +192,8 @@ def _reports_and_classes(
     cities = read_table(spark, stored["cities"])
     ranked = ranking_reports(sales, branches, cities, f"{out_root}/reports")
     profiles = time_profiles(sales, f"{out_root}/profiles")
-    classes.save_product_classes(exported_sales, f"{out_root}/product_classes")
-    saved = row_counts(spark, {"product_classes": f"{out_root}/product_classes"}, "output")
+    saved = counts_of({"product_classes": classes.save_product_classes(
+        exported_sales, f"{out_root}/product_classes")}, "output")
     return (
         loaded.withColumnRenamed("table_name", "output")
         .unionByName(ranked.withColumnRenamed("report", "output"))
