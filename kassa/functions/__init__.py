@@ -2,6 +2,7 @@
 
 from kassa.functions.measures import (
     WEEKDAY_LABELS,
+    branch_type,
     day_of_week,
     hour_of_day,
     rounded_quantity,
@@ -11,6 +12,7 @@ from kassa.functions.measures import (
 
 __all__ = [
     "WEEKDAY_LABELS",
+    "branch_type",
     "day_of_week",
     "hour_of_day",
     "rounded_quantity",

@@ -41,3 +41,14 @@ def day_of_week(ts: str | Column = "sold_at") -> Column:
 def weekday_label(dow: str | Column = "dow", labels=WEEKDAY_LABELS) -> Column:
     """Label of a 0-based weekday number; NULL or out of range gives NULL."""
     return F.get(F.array(*[F.lit(x) for x in labels]), _col(dow))
+
+
+def branch_type(name: str | Column = "branch_name", short: str | Column = "short_name") -> Column:
+    """The kind of branch its full name gives before the short name, such as "Магазин",
+    "Склад" or "Пункт выдачи"; the first word of the full name when the short name is missing,
+    empty or not inside it after a prefix."""
+    name, short = _col(name), _col(short)
+    at = F.position(short, name)
+    before = F.rtrim(F.substr(name, F.lit(1), at - 1))
+    found = short.isNotNull() & (short != "") & (at > 1)
+    return F.when(found, before).otherwise(F.substring_index(name, " ", 1))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kassa.functions.measures import day_of_week, hour_of_day, units
+from kassa.functions.measures import branch_type, day_of_week, hour_of_day, units
 from kassa.operators.aggregates import resum, units_by
 from kassa.operators.joins import join_dimension
 from kassa.operators.positions import with_positions
@@ -88,6 +88,28 @@ FROM t_sales s JOIN t_branches b ON s.branch_key = b.branch_key GROUP BY b.regio
 """
 
 
+def units_by_branch_type(sales: DataFrame, branches: DataFrame) -> DataFrame:
+    """(branch_type, branches, units): units per kind of branch (store, warehouse, pick-up
+    point, ...) and how many branches of that kind sold, keeping apart the stores and
+    warehouses that the name rankings merge. Sales at unknown branches are left out."""
+    kinds = branches.select("branch_key", branch_type().alias("branch_type"))
+    tally = join_dimension(units_by(sales, ["branch_key"]), kinds, "branch_key")
+    return tally.groupBy("branch_type").agg(
+        F.countDistinct("branch_key").alias("branches"), F.sum("units").alias("units"))
+
+
+_BRANCH_TYPE_SQL = """CASE WHEN b.short_name IS NOT NULL AND b.short_name <> ''
+            AND strpos(b.branch_name, b.short_name) > 1
+       THEN rtrim(substr(b.branch_name, 1, strpos(b.branch_name, b.short_name) - 1))
+       ELSE split_part(b.branch_name, ' ', 1) END"""
+
+UNITS_BY_BRANCH_TYPE_SQL = f"""
+SELECT {_BRANCH_TYPE_SQL} AS branch_type, CAST(COUNT(DISTINCT b.branch_key) AS BIGINT) AS branches,
+       {UNITS_SQL} AS units
+FROM t_sales s JOIN t_branches b ON s.branch_key = b.branch_key GROUP BY 1
+"""
+
+
 def units_by_weekday_hour(sales: DataFrame) -> DataFrame:
     """Units per (weekday, hour) cell of the week."""
     return week_cells(sales).select("dow", "sale_hour", "units")
@@ -418,6 +440,10 @@ def units_by_region_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return units_by_region(_s(spark, tables_dir), tables.branches(spark, tables_dir))
 
 
+def units_by_branch_type_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return units_by_branch_type(_s(spark, tables_dir), tables.branches(spark, tables_dir))
+
+
 def units_by_weekday_hour_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return units_by_weekday_hour(_s(spark, tables_dir))
 

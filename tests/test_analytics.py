@@ -4,6 +4,7 @@ import math
 
 import pytest
 
+from kassa.functions import branch_type
 from kassa.plans import analytics as an
 from tests.conftest import assert_same, data_dir, duck
 
@@ -13,6 +14,7 @@ CASES = [
     (an.top_products_per_city_job, an.TOP_PRODUCTS_PER_CITY_SQL),
     (an.units_by_region_job, an.UNITS_BY_REGION_SQL),
     (an.units_by_weekday_hour_job, an.UNITS_BY_WEEKDAY_HOUR_SQL),
+    (an.units_by_branch_type_job, an.UNITS_BY_BRANCH_TYPE_SQL),
     (an.peak_hour_per_branch_job, an.PEAK_HOUR_PER_BRANCH_SQL),
     (an.peak_weekday_per_city_job, an.PEAK_WEEKDAY_PER_CITY_SQL),
     (an.returns_by_product_job, an.RETURNS_BY_PRODUCT_SQL),
@@ -79,3 +81,21 @@ def test_quantity_percentiles_within_rank_tolerance(spark):
             target = p * (m - 1)
             lo, hi = math.floor(target - 0.01 * m), math.ceil(target + 0.01 * m)
             assert est in vs[max(lo, 0): hi + 1], (city, p, est)
+
+
+def test_branch_type_of_odd_names(spark):
+    # Made-up branch names: the kind precedes the short name; without a usable short name the
+    # first word is taken.
+    rows = [
+        ("Магазин Северный ТЦ Орбита", "Северный ТЦ Орбита", "Магазин"),
+        ("Пункт выдачи Северный", "Северный", "Пункт выдачи"),
+        ("Склад Северный, корпус 4", "Северный", "Склад"),
+        ("Интернет-склад Главный", None, "Интернет-склад"),
+        ("Склад Южный", "", "Склад"),
+        ("Южный", "Южный", "Южный"),
+        ("Магазин Восток", "Запад", "Магазин"),
+        (None, "Запад", None),
+    ]
+    df = spark.createDataFrame(rows, "branch_name string, short_name string, want string")
+    got = [(r["got"], r["want"]) for r in df.select(branch_type().alias("got"), "want").collect()]
+    assert all(g == w for g, w in got), got
