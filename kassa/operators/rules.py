@@ -84,8 +84,9 @@ class TableRules:
     def unique_columns(self) -> tuple[str, ...]:
         return tuple(c for c in (self.key, self.id_column) if c)
 
-    def stored(self, df: DataFrame) -> DataFrame:
-        """Rows as stored: lengths cut, quantity rounded, price widened, columns in order."""
+    def stored(self, df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+        """Rows as stored: lengths cut, quantity rounded, price widened, columns in order, after
+        the ``keep`` columns."""
         out = []
         for c in self.columns:
             if c in self.lengths:
@@ -96,7 +97,7 @@ class TableRules:
                 out.append(F.col(c).cast(schema.STORED_PRICE).alias(c))
             else:
                 out.append(F.col(c))
-        return df.select(*out)
+        return df.select(*keep, *out)
 
 
 CITY_RULES = TableRules(
