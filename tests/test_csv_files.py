@@ -167,3 +167,14 @@ def test_refresh_from_csv_stops_at_rejected_table(spark, scratch_dir):
     counts = {n: read_table(spark, os.path.join(out, n)).count()
               for n in ("cities", "branches", "products", "sales")}
     assert counts == {"cities": 3, "branches": 3, "products": 0, "sales": 0}
+
+
+def test_in_place_scan_keeps_fractions_and_nulls_bad_values(spark, scratch_dir):
+    # Made-up sales lines: one quantity and one time that cannot be typed.
+    folder = _csv_dir(scratch_dir, **{"t_sales.csv": SALES_CSV
+                                      + "15,not a time,b1,p1,abc,1\n"})
+    scanned = csv_files.scan_sales_csv(spark, csv_files.csv_path(folder, "sales"))
+    rows = {r["sale_id"]: r for r in scanned.collect()}
+    assert rows[11]["quantity"] == Decimal("2.5") and rows[13]["quantity"] == Decimal("2.4995")
+    assert rows[15]["quantity"] is None and rows[15]["sold_at"] is None
+    assert rows[15]["product_key"] == "p1"
