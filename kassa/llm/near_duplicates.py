@@ -197,6 +197,16 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY) -> Da
                                            (F.col("row") == F.col("kept")).alias("keep"))
 
 
+def one_of_each_group(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """The rows of ``docs``, less those that nearly repeat another: the one with the smallest
+    document id stays. Rows without an id can't be told apart and all stay."""
+    groups = near_duplicate_groups(docs, similarity)
+    dropped = (groups.where("doc_id is not null")
+               .groupBy("doc_id").agg(F.max("keep").alias("keep")).where("not keep"))
+    return docs.join(stored(dropped.select("doc_id"), "dropped"), "doc_id", "left_anti").select(
+        *docs.columns)
+
+
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The near-duplicate group of every document."""
     return near_duplicate_groups(read_table(spark, tables_dir, "documents"))
