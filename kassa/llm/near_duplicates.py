@@ -11,8 +11,8 @@ to ``SIMILARITY`` or more (weighted Jaccard). A group is everything that links c
 2. Copies with the same words fall together at once; one of each goes on.
 3. Bands of registers give buckets. In each bucket, all are compared with one document, another in
    each band, by their true overlap. Where a bucket still holds several groups, those outside its
-   largest are compared with all others, so no link between bucket mates is missed, while the usual
-   bucket costs one comparison for each document.
+   largest are compared with all others in blocks, so no link between bucket mates is missed, while
+   the usual bucket costs one comparison for each document.
 
 Documents without words (null and empty ones too) are not compared and stay apart. Rows that repeat
 a document id are compared like others. Case and punctuation don't count. Other columns are not
@@ -40,6 +40,7 @@ SIMILARITY = 0.8
 BANDS, ROWS = 24, 4
 REGISTERS = BANDS * ROWS
 SKETCHES = "row long, doc_id long, copy binary, buckets array<long>, units binary"
+_BLOCK, _COLUMNS = 64, 8192
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -155,6 +156,55 @@ def _linked(pairs: DataFrame, sketches: DataFrame, similarity: float) -> DataFra
                   "similar")
 
 
+def _matrix_parts(units: list[np.ndarray]) -> Iterator[np.ndarray]:
+    """Which texts hold which units, as 0/1 matrices of at most ``_COLUMNS`` units each."""
+    text = np.repeat(np.arange(len(units)), [len(u) for u in units])
+    known, unit = np.unique(np.concatenate(units), return_inverse=True)
+    order = np.argsort(unit, kind="stable")
+    text, unit = text[order], unit[order]
+    for low in range(0, len(known), _COLUMNS):
+        a, b = np.searchsorted(unit, (low, low + _COLUMNS))
+        held = np.zeros((len(units), min(_COLUMNS, len(known) - low)), np.float32)
+        held[text[a:b], unit[a:b] - low] = 1
+        yield held
+
+
+def _compared(similarity: float):
+    """Similar pairs between two blocks of a bucket, one for each text and group it is linked to."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            links = set()
+            for pair in batch.to_pylist():
+                left, right = pair["few"], pair["all"]
+                units = [np.frombuffer(x["units"], "<u4") for x in left + right]
+                size, k = np.array([len(u) for u in units]), len(left)
+                shared = sum(part[:k] @ part[k:].T for part in _matrix_parts(units))
+                close = shared >= similarity * (size[:k, None] + size[k:] - shared)
+                for i, j in zip(*np.nonzero(close)):
+                    if left[i]["root"] != right[j]["root"]:
+                        links.add((left[i]["row"], right[j]["root"]))
+            yield pa.record_batch([pa.array([x[i] for x in links], pa.int64()) for i in (0, 1)],
+                                  ["a", "b"])
+
+    return run
+
+
+def _links_across(split: DataFrame, sketches: DataFrame, similarity: float) -> DataFrame:
+    """Links (row, root) between the groups in each bucket of ``split``: the rows outside the
+    largest group against all others, a block of each at a time, so that no pair is ever a row."""
+    rows = stored(split.select("row").distinct(), "split-rows")
+    units = sketches.join(rows, "row", "left_semi").select("row", "units")
+    full = split.join(units, "row").withColumn(
+        "block", F.pmod(F.xxhash64("row"), F.ceil(F.col("n") / _BLOCK)))
+    held = F.collect_list(F.struct("row", "root", "units"))
+    few = full.where("root <> largest").groupBy("bucket", "block").agg(held.alias("few"))
+    every = full.groupBy("bucket", "block").agg(held.alias("all"))
+    pairs = few.select("bucket", "few").join(every.select("bucket", "all"), "bucket")
+    return stored(pairs.select("few", "all").mapInArrow(_compared(similarity), "a long, b long")
+                  .distinct(), "links-across")
+
+
 def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): doc_id, group_id, the smallest document id of its group,
     and keep, true for one row of each group."""
@@ -172,19 +222,14 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY) -> Da
     links = _linked(seen, sketches, similarity)
 
     found = components(links)
-    grouped = mates.where("n > 2").select("bucket", "row").join(
+    grouped = mates.where("n > 2").select("bucket", "row", "n").join(
         found, F.col("row") == F.col("node"), "left").select(
-        "bucket", "row", F.coalesce("root", "row").alias("root"))
-    sizes = grouped.groupBy("bucket", "root").agg(F.count(F.lit(1)).alias("n"))
-    largest = sizes.groupBy("bucket").agg(F.max_by("root", F.struct("n", "root")).alias("largest"),
+        "bucket", "row", "n", F.coalesce("root", "row").alias("root"))
+    sizes = grouped.groupBy("bucket", "root").agg(F.count(F.lit(1)).alias("own"))
+    largest = sizes.groupBy("bucket").agg(F.max_by("root", F.struct("own", "root")).alias("largest"),
                                           F.count(F.lit(1)).alias("roots")).where("roots > 1")
-    split = stored(grouped.join(largest, "bucket"), "split-buckets")
-    apart = split.where("root <> largest").select("bucket", F.col("row").alias("other"),
-                                                  F.col("root").alias("other_root"))
-    missed = (split.join(apart, "bucket").where("root <> other_root")
-              .select(F.greatest("row", "other").alias("a"), F.least("row", "other").alias("b"))
-              .distinct().join(seen, ["a", "b"], "left_anti"))
-    more = _linked(missed, sketches, similarity)
+    more = _links_across(stored(grouped.join(largest, "bucket"), "split-buckets"), sketches,
+                         similarity)
     found = components(found.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more))
 
     text_groups = same.join(found, F.col("row") == F.col("node"), "left").select(
