@@ -179,4 +179,5 @@ def leaked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def without_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The documents that hold no passage of a benchmark item, as they came."""
-    return find_passages(docs, items).where(F.size("_hits") == 0).select(*docs.columns)
+    rows = docs.select("text", F.struct(*docs.columns).alias("_row"))
+    return find_passages(rows, items).where(F.size("_hits") == 0).select("_row.*")

@@ -39,7 +39,8 @@ SHINGLE = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 24, 4
 REGISTERS = BANDS * ROWS
-SKETCHES = "row long, doc_id long, copy binary, buckets array<long>, units binary"
+SKETCHES = ("row long, doc_id long, text_key long, copy binary, buckets array<long>, "
+            "units binary")
 _BLOCK, _COLUMNS = 64, 8192
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -125,10 +126,10 @@ def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                         mixed(spoken ^ place).sum()]).tobytes() if full else None)
                 buckets.append(bucket[i].view(np.int64) if full else None)
             yield pa.record_batch(
-                [pa.array(np.arange(row, row + b - a)), batch.column("doc_id")[a:b].cast(pa.int64()),
-                 pa.array(copies, pa.binary()), pa.array(buckets, pa.list_(pa.int64())),
+                [pa.array(np.arange(row, row + b - a)), batch.column("doc_id")[a:b],
+                 batch.column("text_key")[a:b], pa.array(copies, pa.binary()), pa.array(buckets, pa.list_(pa.int64())),
                  pa.array(own, pa.binary())],
-                ["row", "doc_id", "copy", "buckets", "units"])
+                ["row", "doc_id", "text_key", "copy", "buckets", "units"])
             row += b - a
 
 
@@ -206,9 +207,10 @@ def _links_across(split: DataFrame, sketches: DataFrame, similarity: float) -> D
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """Per row of ``docs`` (doc_id, text): doc_id, group_id, the smallest document id of its group,
-    and keep, true for one row of each group."""
-    sketches = stored(docs.select("doc_id", "text").mapInArrow(_sketched, SKETCHES), "sketches")
+    """Per row of ``docs`` (doc_id, text): doc_id, text_key, a hash of its text, group_id, the
+    smallest document id of its group, and keep, true for one row of each group."""
+    texts = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_key"))
+    sketches = stored(texts.mapInArrow(_sketched, SKETCHES), "sketches")
     same = stored(sketches.where("copy is not null").groupBy("copy")
                   .agg(F.min("row").alias("row")), "texts")
     members = (sketches.join(same.select("row"), "row", "left_semi")
@@ -234,24 +236,29 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY) -> Da
 
     text_groups = same.join(found, F.col("row") == F.col("node"), "left").select(
         "copy", F.coalesce("root", "row").alias("root"))
-    rows = sketches.select("row", "doc_id", "copy").join(text_groups, "copy", "left").select(
-        "row", "doc_id", F.coalesce("root", "row").alias("root"))
+    rows = sketches.select("row", "doc_id", "text_key", "copy").join(
+        text_groups, "copy", "left").select("row", "doc_id", "text_key", F.coalesce("root", "row").alias("root"))
     names = rows.groupBy("root").agg(F.min("doc_id").alias("group_id"),
                                      F.min_by("row", F.struct("doc_id", "row")).alias("kept"))
-    return rows.join(names, "root").select("doc_id", "group_id",
+    return rows.join(names, "root").select("doc_id", "text_key", "group_id",
                                            (F.col("row") == F.col("kept")).alias("keep"))
 
 
 def one_of_each_group(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """The rows of ``docs``, less those that nearly repeat another: the one with the smallest
-    document id stays. Rows without an id can't be told apart and all stay."""
-    groups = near_duplicate_groups(docs, similarity)
-    dropped = (groups.where("doc_id is not null")
-               .groupBy("doc_id").agg(F.max("keep").alias("keep")).where("not keep"))
-    return docs.join(stored(dropped.select("doc_id"), "dropped"), "doc_id", "left_anti").select(
-        *docs.columns)
+    """One row of ``docs`` for each group, that with the smallest document id, as it came."""
+    rows = docs.select(F.struct(*docs.columns).alias("_row"))
+    fates = near_duplicate_groups(docs, similarity).groupBy("doc_id", "text_key").agg(
+        F.max("keep").alias("keep"), F.count(F.lit(1)).alias("n")).where("not keep or n > 1")
+    fates = stored(fates, "repeats")
+    same = (F.col("_row.doc_id").eqNullSafe(F.col("doc_id"))
+            & (F.xxhash64("_row.text") == F.col("text_key")))
+    kept = rows.join(fates, same, "left_anti")
+    if not fates.where("keep").isEmpty():  # equal rows, of which one stays
+        equal = rows.join(fates.where("keep"), same).dropDuplicates(["doc_id", "text_key"])
+        kept = kept.union(equal.select("_row"))
+    return kept.select("_row.*")
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The near-duplicate group of every document."""
-    return near_duplicate_groups(read_table(spark, tables_dir, "documents"))
+    return near_duplicate_groups(read_table(spark, tables_dir, "documents")).drop("text_key")
