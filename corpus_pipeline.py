@@ -19,8 +19,8 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Drop the documents that the quality classifier rejects."""
     labels = read_table(spark, sf_dir, "labels")
     model = quality.learn_quality(read_table(spark, sf_dir, "documents"), labels)
-    scored = quality.score_quality(docs, model, "_score")
-    return scored.where(F.col("_score") >= quality.GOOD).select(*docs.columns)
+    rows = docs.select("text", F.struct(*docs.columns).alias("row"))
+    return quality.score_quality(rows, model).where(F.col("score") >= quality.GOOD).select("row.*")
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
