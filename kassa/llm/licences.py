@@ -57,7 +57,8 @@ SPELLINGS = {"licence": "license", "licenced": "licensed", "sub license": "subli
 
 def canonical(text: Column) -> Column:
     """Lower-case words with one space between them, line by line; copyright lines are empty."""
-    lines = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\n]*(copyright|\(c\)|©)[^\n]*$", "")
+    lines = F.regexp_replace(F.lower(text), 
+                             r"(?m)^[^\p{L}\n]*(copyright\s*(\(c\)|©|\d)|\(c\)|©)[^\n]*$", "")
     words = F.regexp_replace(lines, r"[^\p{L}\p{N}\n]++", " ")
     for spelling, word in SPELLINGS.items():
         words = F.replace(words, F.lit(spelling), F.lit(word))

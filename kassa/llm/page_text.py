@@ -115,9 +115,9 @@ def main_text(page: str | None, costs: dict[str, float]) -> str:
     for kind, name, content in parts(page or ""):
         if kind == "text":
             words = len(content.split())
-            foreign = any(cost >= _FOREIGN for _, cost, _ in held)
-            if foreign or labelled and not any(label for *_, label in held):
-                blocks.append((-float(words), ""))
+            inside = any(label for *_, label in held)
+            if any(cost >= _FOREIGN for _, cost, _ in held) or labelled and not inside:
+                blocks.append((0.0 if inside else -float(words), ""))
             else:
                 blocks.append((float(words), content))
             continue
@@ -128,7 +128,9 @@ def main_text(page: str | None, costs: dict[str, float]) -> str:
             elif any(name == one for one, *_ in held):
                 while held.pop()[0] != name:
                     pass
-        blocks.append((-cost if name in _CONTAINERS else -0.01, "" if name in _INLINE else " "))
+        inside = any(label for *_, label in held)  # a labelled article stays in one piece
+        blocks.append((0.0 if inside else -0.01 - cost * (name in _CONTAINERS),
+                       "" if name in _INLINE else " "))
     best, best_sum, first, total = (0, 0), 0.0, 0, 0.0
     for place, (score, _) in enumerate(blocks):
         if total <= 0:
