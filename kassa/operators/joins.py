@@ -2,9 +2,8 @@
 
 Reports aggregate the fact rows by the join key first and join the dimension to that result, so
 the join sees one row per key instead of one per sale, and a key that holds a third of all rows
-is folded by map-side partial aggregation before anything is shuffled. A dimension is broadcast
-only after a bounded check shows it has at most ``max_rows`` rows; a larger one is left to a
-shuffle join, which adaptive execution may still turn into a broadcast at run time.
+is folded by map-side partial aggregation before anything is shuffled. Whether the dimension is
+broadcast is left to Spark, which knows its size in bytes when the plan runs.
 """
 
 from __future__ import annotations
@@ -12,25 +11,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Rows up to which a dimension is broadcast. Branches, cities and the product catalogue stay far
-# below it; a few narrow columns of 200,000 rows stay within a few tens of megabytes.
-BROADCAST_ROW_LIMIT = 200_000
-
-
-def fits_broadcast(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when ``dim`` has at most ``max_rows`` rows; reads at most ``max_rows + 1`` of them."""
-    return dim.limit(max_rows + 1).count() <= max_rows
 
 
 def join_dimension(
-    facts: DataFrame,
-    dim: DataFrame,
-    on: str | Sequence[str],
-    how: str = "inner",
-    max_rows: int = BROADCAST_ROW_LIMIT,
+    facts: DataFrame, dim: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Equi-join ``facts`` to the dimension ``dim``; broadcast ``dim`` if its size is proven small."""
-    side = F.broadcast(dim) if fits_broadcast(dim, max_rows) else dim
-    return facts.join(side, on=on, how=how)
+    """Equi-join ``facts`` to the dimension ``dim``."""
+    return facts.join(dim, on=on, how=how)

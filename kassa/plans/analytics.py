@@ -16,6 +16,7 @@ from kassa.operators.joins import join_dimension
 from kassa.operators.positions import with_positions
 from kassa.operators.ranking import peak_per_group, top_k, top_k_per_group
 from kassa.plans.reports import TOP, UNITS_SQL, branch_tally, week_cells
+from kassa.session import ensure_checkpoint_dir
 from kassa.sources import tables
 
 
@@ -380,7 +381,9 @@ def approx_heavy_products(sales: DataFrame, share: float = 0.01) -> DataFrame:
     per task), which is cheaper than a sketch at catalogue cardinality and has no error. The
     total row count is a scalar over the same per-key counts.
     """
-    per_key = sales.groupBy("product_key").agg(F.count(F.lit(1)).alias("row_estimate"))
+    ensure_checkpoint_dir(sales.sparkSession)
+    per_key = sales.groupBy("product_key").agg(
+        F.count(F.lit(1)).alias("row_estimate")).checkpoint()
     n = per_key.agg(F.sum("row_estimate")).scalar()
     return per_key.where(
         F.col("product_key").isNotNull() & (F.col("row_estimate") >= n * share)

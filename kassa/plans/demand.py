@@ -24,6 +24,8 @@ from kassa.session import ensure_checkpoint_dir
 from kassa.sources import tables
 
 WEEK_CELLS = 7 * 24
+# An even profile weighs as much as this many units in a branch's features.
+EVEN_UNITS = 200
 
 
 def _cell(ts: str = "sold_at"):
@@ -34,10 +36,12 @@ def branch_profiles(sales: DataFrame, branches: DataFrame) -> DataFrame:
     """(branch_key, units, shape): ``shape`` holds each week cell's share of the branch's units,
     cell = dow*24 + hour, as a 168-element array.
 
-    Only timed sales of known branches with a positive total count. Cells are tallied per
+    Only timed sales of known branches with a positive total count, without returns and typing
+    errors, which say nothing about when customers come. Cells are tallied per
     branch first, so a branch contributes at most 168 rows to its own list.
     """
-    timed = sales.where(F.col("sold_at").isNotNull())
+    timed = sales.where(F.col("sold_at").isNotNull() & (F.col("quantity") > 0)
+                        & ~F.coalesce(quantity_overflows(), F.lit(False)))
     tally = units_by(timed, ["branch_key", _cell().alias("cell")])
     known = join_dimension(tally, branches.select("branch_key").distinct(), "branch_key",
                            "left_semi")
@@ -53,18 +57,35 @@ def branch_profiles(sales: DataFrame, branches: DataFrame) -> DataFrame:
     return per_branch.select("branch_key", "units", shape.alias("shape"))
 
 
+def _features():
+    """24 hour shares and 7 weekday shares of a shape, less certain the fewer units it rests on."""
+    def share(cells: int, cell_of):
+        def of(i):
+            own = F.filter("shape", lambda _, cell: cell_of(cell) == i)
+            return F.aggregate(own, F.lit(0.0), lambda total, x: total + x)
+
+        certain = F.col("units") / (F.col("units") + EVEN_UNITS)
+        return F.transform(F.sequence(F.lit(0), F.lit(cells - 1)),
+                           lambda i: certain * of(i) + (1 - certain) / cells)
+
+    return F.concat(share(24, lambda c: c % 24), share(7, lambda c: F.floor(c / 24)))
+
+
 def branch_profile_clusters(
     sales: DataFrame, branches: DataFrame, k: int = 4, seed: int = 7
 ) -> DataFrame:
-    """(branch_key, cluster, units, peak_dow, peak_hour): k-means on profile shapes, with each
-    branch's own busiest cell for reading the clusters.
+    """(branch_key, cluster, units, peak_dow, peak_hour): k-means on the branches' shares by hour
+    and by weekday, with each branch's own busiest cell for reading the clusters.
+
+    Most of a small branch's 168 cells are empty by chance, so clusters compare the 24 hours and 7
+    weekdays instead, and a branch with few units is drawn towards an even profile.
 
     The profiles (one row per branch) are checkpointed before fitting, because k-means passes
     over them once per iteration.
     """
     ensure_checkpoint_dir(sales.sparkSession)
     profiles = branch_profiles(sales, branches).select(
-        "branch_key", "units", "shape", array_to_vector("shape").alias("features")
+        "branch_key", "units", "shape", array_to_vector(_features()).alias("features")
     ).checkpoint()
     model = KMeans(k=k, seed=seed, predictionCol="cluster").fit(profiles)
     peak_cell = F.array_position("shape", F.array_max("shape")) - 1
@@ -131,6 +152,7 @@ def hourly_demand_forecast(
     share = F.when(F.col("_shaped"), F.coalesce("share", F.lit(0.0))).otherwise(
         1.0 / WEEK_CELLS)
     forecast = F.coalesce(F.col("level"), F.lit(0.0)) * WEEK_CELLS * share
+    forecast = F.greatest(forecast, F.lit(0.0))  # returns can outweigh sales in a sparse hour
     return joined.select("branch_key", "forecast_hour", forecast.alias("units_forecast"))
 
 
