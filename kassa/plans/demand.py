@@ -24,8 +24,6 @@ from kassa.session import ensure_checkpoint_dir
 from kassa.sources import tables
 
 WEEK_CELLS = 7 * 24
-# An even profile weighs as much as this many units in a branch's features.
-EVEN_UNITS = 200
 
 
 def _cell(ts: str = "sold_at"):
@@ -58,27 +56,25 @@ def branch_profiles(sales: DataFrame, branches: DataFrame) -> DataFrame:
 
 
 def _features():
-    """24 hour shares and 7 weekday shares of a shape, less certain the fewer units it rests on."""
+    """24 hour shares and 7 weekday shares of a shape."""
     def share(cells: int, cell_of):
         def of(i):
             own = F.filter("shape", lambda _, cell: cell_of(cell) == i)
             return F.aggregate(own, F.lit(0.0), lambda total, x: total + x)
 
-        certain = F.col("units") / (F.col("units") + EVEN_UNITS)
-        return F.transform(F.sequence(F.lit(0), F.lit(cells - 1)),
-                           lambda i: certain * of(i) + (1 - certain) / cells)
+        return F.transform(F.sequence(F.lit(0), F.lit(cells - 1)), of)
 
     return F.concat(share(24, lambda c: c % 24), share(7, lambda c: F.floor(c / 24)))
 
 
 def branch_profile_clusters(
-    sales: DataFrame, branches: DataFrame, k: int = 4, seed: int = 7
+    sales: DataFrame, branches: DataFrame, k: int = 4, seed: int = 7, starts: int = 8
 ) -> DataFrame:
     """(branch_key, cluster, units, peak_dow, peak_hour): k-means on the branches' shares by hour
     and by weekday, with each branch's own busiest cell for reading the clusters.
 
     Most of a small branch's 168 cells are empty by chance, so clusters compare the 24 hours and 7
-    weekdays instead, and a branch with few units is drawn towards an even profile.
+    weekdays instead. K-means can end in a poor split, so the best of several starts is taken.
 
     The profiles (one row per branch) are checkpointed before fitting, because k-means passes
     over them once per iteration.
@@ -87,7 +83,9 @@ def branch_profile_clusters(
     profiles = branch_profiles(sales, branches).select(
         "branch_key", "units", "shape", array_to_vector(_features()).alias("features")
     ).checkpoint()
-    model = KMeans(k=k, seed=seed, predictionCol="cluster").fit(profiles)
+    models = [KMeans(k=k, seed=seed + i, predictionCol="cluster").fit(profiles)
+              for i in range(starts)]
+    model = min(models, key=lambda m: m.summary.trainingCost)
     peak_cell = F.array_position("shape", F.array_max("shape")) - 1
     return model.transform(profiles).select(
         "branch_key",
