@@ -78,28 +78,44 @@ def index_vectors(forms: np.ndarray) -> np.ndarray:
     return vectors
 
 
-def _company(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per block of texts: each word and form, how often it occurs, and what surrounds it."""
+def _seen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each word and each form occurs, per block of texts."""
     for batch in batches:
         texts = text_column(batch)
         for a, b in blocks(texts):
             words, forms = words_and_forms(texts[a:b])
-            unique, at = np.unique(forms, return_inverse=True)
-            vectors, owner = index_vectors(unique)[at], words.owners()
-            near = vectors.copy()
-            for step in range(1, AROUND + 1):
-                same = (owner[step:] == owner[:-step])[:, None]
-                near[step:] += vectors[:-step] * same
-                near[:-step] += vectors[step:] * same
-            keys, at = np.unique(np.concatenate([words.hashes, forms]), return_inverse=True)
-            order = np.argsort(at, kind="stable")
-            seen = np.bincount(at, minlength=len(keys))
-            sums = (np.add.reduceat(near[order % len(near)], np.cumsum(seen) - seen)
-                    if len(keys) else np.empty((0, DIMENSIONS)))
-            yield pa.record_batch(
-                [pa.array(keys.view(np.int64)), pa.array(seen),
-                 *(pa.array(sums[:, i].astype(float)) for i in range(DIMENSIONS))],
-                ["key", "seen", *(f"v{i}" for i in range(DIMENSIONS))])
+            keys, seen = np.unique(np.concatenate([words.hashes, forms]), return_counts=True)
+            yield pa.record_batch([pa.array(keys.view(np.int64)), pa.array(seen)], ["key", "seen"])
+
+
+def _company(keys: np.ndarray):
+    """The sum of what surrounds each of ``keys`` in a task's texts."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((len(keys), DIMENSIONS))
+        for batch in batches:
+            texts = text_column(batch)
+            for a, b in blocks(texts):
+                words, forms = words_and_forms(texts[a:b])
+                unique, at = np.unique(forms, return_inverse=True)
+                vectors, owner = index_vectors(unique)[at], words.owners()
+                near = vectors.copy()
+                for step in range(1, AROUND + 1):
+                    same = (owner[step:] == owner[:-step])[:, None]
+                    near[step:] += vectors[:-step] * same
+                    near[:-step] += vectors[step:] * same
+                for tokens in (words.hashes, forms):
+                    at = np.minimum(np.searchsorted(keys, tokens), len(keys) - 1)
+                    known = np.flatnonzero(keys[at] == tokens)
+                    known = known[np.argsort(at[known], kind="stable")]
+                    own, first = np.unique(at[known], return_index=True)
+                    if len(own):
+                        sums[own] += np.add.reduceat(near[known], first)
+        yield pa.record_batch([pa.array(keys.view(np.int64)),
+                               *(pa.array(sums[:, i].copy()) for i in range(DIMENSIONS))],
+                              ["key", *(f"v{i}" for i in range(DIMENSIONS))])
+
+    return run
 
 
 class Vectors(NamedTuple):
@@ -126,16 +142,20 @@ class Vectors(NamedTuple):
 
 def learn_vectors(texts: DataFrame) -> Vectors:
     """Random indexing over ``texts``: vectors of its most frequent words and forms."""
+    seen = texts.select("text").mapInArrow(_seen, "key long, seen long")
+    frequent = (seen.groupBy("key").agg(F.sum("seen").alias("seen"))
+                .orderBy(F.desc("seen"), "key").limit(VOCABULARY).toPandas())
+    keys = np.sort(frequent["key"].to_numpy("int64").view(np.uint64))
+    if not len(keys):
+        return Vectors(keys, np.zeros((1, DIMENSIONS), np.float32))
     names = [f"v{i}" for i in range(DIMENSIONS)]
     company = texts.select("text").mapInArrow(
-        _company, "key long, seen long, " + ", ".join(f"{v} double" for v in names))
-    rows = (company.groupBy("key").agg(F.sum("seen").alias("seen"), *(F.sum(v).alias(v) for v in names))
-            .orderBy(F.desc("seen"), "key").limit(VOCABULARY).toPandas())
-    keys = rows["key"].to_numpy("int64").view(np.uint64)
-    order = np.argsort(keys)
+        _company(keys), "key long, " + ", ".join(f"{v} double" for v in names))
+    rows = company.groupBy("key").agg(*(F.sum(v).alias(v) for v in names)).toPandas()
+    order = np.argsort(rows["key"].to_numpy("int64").view(np.uint64))
     vectors = rows[names].to_numpy("float32")[order]
     vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
-    return Vectors(keys[order], np.vstack([vectors, np.zeros((1, DIMENSIONS), np.float32)]))
+    return Vectors(keys, np.vstack([vectors, np.zeros((1, DIMENSIONS), np.float32)]))
 
 
 class Network(NamedTuple):
