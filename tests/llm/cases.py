@@ -18,7 +18,7 @@ def words(text: str | None) -> list[str]:
 def prose(seed: int, n: int) -> list[str]:
     """Invented words."""
     draw = random.Random(seed)
-    return ["".join(draw.choice("aeiouté nrs".replace(" ", "")) for _ in range(draw.randint(2, 7)))
+    return ["".join(draw.choice("aeiouténrs") for _ in range(draw.randint(2, 7)))
             for _ in range(n)]
 
 
