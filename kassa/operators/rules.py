@@ -165,5 +165,6 @@ def violations(
         ).first()
         found = {name: int(counts[i] or 0) for i, name in enumerate(checks)}
     for c in rules.unique_columns():
-        found[f"{c} repeated"] = repeated_values(df.select(c), c).limit(1).count()
+        rows = repeated_values(df.select(c), c).agg(F.sum("row_count")).first()[0]
+        found[f"{c} repeated"] = int(rows or 0)
     return {k: v for k, v in found.items() if v}

@@ -58,9 +58,19 @@ def load_csv_table(spark: SparkSession, csv_path: str, name: str, path: str) ->
     sound table becomes the current version at ``path``. Malformed rows and values that lack
     their column's form count as violations, so a bad row rejects the whole file.
     """
-    rules = RULES[name]
     with csv_files.whole_row_parsing(spark):
         staged = replace_table(csv_files.read_table_csv(spark, csv_path, name), f"{path}/staging")
+    return _load_staged(staged, name, path)
+
+
+def load_table_lines(lines: DataFrame, name: str, path: str) -> DataFrame:
+    """Like ``load_csv_table`` from the raw lines (line_id, file_name, line) of an export."""
+    staged = replace_table(csv_files.read_table_lines(lines, name), f"{path}/staging")
+    return _load_staged(staged, name, path)
+
+
+def _load_staged(staged: DataFrame, name: str, path: str) -> DataFrame:
+    rules = RULES[name]
     reasons = csv_files.error_reasons(csv_files.COLUMN_KINDS[name])
     found = violations(staged, rules, {r: F.col("csv_error") == r for r in reasons})
     if found:
@@ -86,11 +96,13 @@ def _refresh(
     stored_schema: Callable[[str], StructType],
     load: Callable[[str, str], DataFrame],
 ) -> DataFrame:
-    """Empty the four tables, load them in order with ``load(name, path)``, then store the
-    clustered sales copies; returns (table_name, row_count)."""
+    """Empty the four tables and the clustered sales copies, load the tables in order with
+    ``load(name, path)``, then store the copies anew; returns (table_name, row_count)."""
     paths = {name: f"{out_root}/{name}" for name, _, _ in LOAD_ORDER}
     for name, _, _ in LOAD_ORDER:
         empty_table(spark, stored_schema(name), paths[name])
+    for copy in ("sales_by_branch", "sales_by_product"):
+        empty_table(spark, stored_schema("sales"), f"{out_root}/{copy}")
     stored = {name: load(name, paths[name]) for name, _, _ in LOAD_ORDER}
     cluster_table(stored["sales"], f"{out_root}/sales_by_branch", "branch_key", ("sale_id",))
     cluster_table(stored["sales"], f"{out_root}/sales_by_product", "product_key", ("sale_id",))
@@ -125,6 +137,25 @@ def load_all_csv_tables(spark: SparkSession, csv_dir: str, out_root: str) -> Dat
     )
 
 
+def load_export_lines(spark: SparkSession, lines: DataFrame, out_root: str) -> DataFrame:
+    """Full refresh from the raw lines (line_id, file_name, line) of an export's four CSV files;
+    returns (table_name, row_count) or raises LoadRejected."""
+    return _refresh(
+        spark,
+        out_root,
+        lambda name: RULES[name].stored(csv_files.read_table_lines(lines, name)).schema,
+        lambda name, path: load_table_lines(lines, name, path),
+    )
+
+
+LOAD_EXPORT_LINES_SQL = """
+SELECT replace(replace(file_name, 't_', ''), '.csv', '') AS table_name, COUNT(*) - 1 AS row_count
+FROM export_csv_lines
+WHERE rtrim(line, chr(13)) <> ''
+GROUP BY file_name
+"""
+
+
 def deliver(outputs: dict[str, DataFrame], out_root: str) -> dict[str, DataFrame]:
     """Store each output as ``out_root/<name>``; returns the stored rows by name."""
     return {name: replace_table(df, f"{out_root}/{name}") for name, df in outputs.items()}
@@ -183,6 +214,17 @@ def retail_csv_run(spark: SparkSession, csv_dir: str, out_root: str) -> DataFram
     return _reports_and_classes(spark, loaded, exported, out_root)
 
 
+def retail_lines_run(spark: SparkSession, lines: DataFrame, out_root: str) -> DataFrame:
+    """The whole job from the raw lines of an export's CSV files: reload, the eight reports, and
+    product classes over the sales with their quantities as written.
+
+    Stops at the first failure by raising it; returns (output, row_count) like retail_full_run.
+    """
+    loaded = load_export_lines(spark, lines, f"{out_root}/tables")
+    exported = read_table(spark, f"{out_root}/tables/sales/staging")
+    return _reports_and_classes(spark, loaded, exported, out_root)
+
+
 def _reports_and_classes(
     spark: SparkSession, loaded: DataFrame, exported_sales: DataFrame, out_root: str
 ) -> DataFrame:
@@ -244,3 +286,13 @@ def time_profiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def retail_full_run_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return retail_full_run(spark, tables_dir, job_dir(spark, "full_run", tables_dir))
+
+
+def load_all_csv_tables_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return load_export_lines(spark, tables.export_csv_lines(spark, tables_dir),
+                             job_dir(spark, "csv_refresh", tables_dir))
+
+
+def retail_csv_run_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return retail_lines_run(spark, tables.export_csv_lines(spark, tables_dir),
+                            job_dir(spark, "csv_run", tables_dir))

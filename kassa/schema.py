@@ -20,6 +20,7 @@ BRANCHES = "t_branches"
 PRODUCTS = "t_products"
 SALES = "t_sales"
 SALES_CSV_LINES = "sales_csv_lines"
+EXPORT_CSV_LINES = "export_csv_lines"
 
 # Declared sizes: keys are varchar(36), branch texts varchar(50).
 KEY_LENGTH = 36

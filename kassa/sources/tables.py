@@ -41,6 +41,10 @@ def sales_csv_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, schema.SALES_CSV_LINES)
 
 
+def export_csv_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, schema.EXPORT_CSV_LINES)
+
+
 TABLE_NAMES = (schema.CITIES, schema.BRANCHES, schema.PRODUCTS, schema.SALES,
                schema.SALES_CSV_LINES)
 

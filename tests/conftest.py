@@ -15,7 +15,8 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLE_NAMES = ("t_cities", "t_branches", "t_products", "t_sales", "sales_csv_lines")
+TABLE_NAMES = ("t_cities", "t_branches", "t_products", "t_sales", "sales_csv_lines",
+               "export_csv_lines")
 
 
 def data_dir(scale: str) -> str:
