@@ -1,11 +1,11 @@
 """Main text of web pages: the contiguous part of a page with the highest score.
 
-A page is a row of words and tags. Words score positive and tags negative, so the best contiguous
-part is long text with few foreign tags in it; one pass over the page finds it. How much a tag costs
-is learned from the pages that label their article themselves, with an <article> or <main> element:
-tags that are common outside and rare inside cost most. Words inside an element that labelled pages
-never have in their article, or whose name says menu, footer, advert or the like, count against it
-and are left out of the text.
+A page is a row of words and tags. Words score positive, foreign words and tags negative, so the
+best contiguous part is long text with few foreign words in it. Which elements are foreign is
+learned from the pages that label their article themselves, with an <article> or <main> element:
+those that are common beside it and rare inside. What is learned only lowers the score of
+words outside labelled articles; it removes nothing from the part that is found. Elements whose name
+says menu, footer, advert or the like are left out of the text.
 
 Character references are decoded, white space inside a block becomes one space, and blocks are
 joined by one space. A null, empty or wordless page has an empty text; repeated pages repeat theirs.
@@ -66,19 +66,50 @@ def parts(page: str) -> Iterator[tuple[str, str, str]]:
         yield "text", "", page[done:]
 
 
+def _side_boxes(page: str, label: str) -> tuple[list[str], list[str]]:
+    """The containers inside the articles of a page, and the largest ones that hold no article.
+    A list in a menu belongs to the menu: it says nothing about lists."""
+    inside, outside, depth = [], [], 0
+    held: list[tuple[str, str, list[str]]] = []  # open outside: name, key, boxes within
+    around = 0  # so many of them hold an article
+
+    def close() -> None:
+        nonlocal around
+        _, key, within = held.pop()
+        holds = len(held) < around
+        around = min(around, len(held))
+        (held[-1][2] if held else outside).extend(within if holds else [key])
+
+    for kind, name, key in parts(page):
+        if name == label:
+            depth = max(0, depth + (1 if kind == "open" else -1))
+            around = len(held)
+        elif name not in _CONTAINERS:
+            continue
+        elif depth:
+            if kind == "open":
+                inside.append(key)
+        elif kind == "open":
+            held.append((name, key, []))
+        elif any(name == one for one, *_ in held):
+            while held[-1][0] != name:
+                close()
+            close()
+    while held:
+        close()
+    return inside, outside
+
+
 def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each element opens inside and outside the article of labelled pages."""
+    """How often each container stands inside and beside the article of labelled pages."""
     inside, outside = Counter(), Counter()
     for batch in batches:
         for page in batch.column("html").to_pylist():
-            if not page or not any(f"<{label}" in page for label in _LABELS):
-                continue
-            label, depth = next(x for x in _LABELS if f"<{x}" in page), 0
-            for kind, name, key in parts(page):
-                if name == label:
-                    depth += 1 if kind == "open" else -1
-                elif kind == "open" and name:
-                    (inside if depth > 0 else outside)[key] += 1
+            label = next((x for x in _LABELS if f"<{x}" in (page or "")), None)
+            if label:
+                own, others = _side_boxes(page, label)
+                inside.update(own)
+                outside.update(others)
     keys = list(inside | outside)
     yield pa.record_batch([pa.array(keys, pa.string()), pa.array([inside[k] for k in keys], pa.int64()),
                            pa.array([outside[k] for k in keys], pa.int64())],
@@ -96,41 +127,43 @@ def element_costs(pages: DataFrame, most: int = 10_000) -> dict[str, float]:
 
 # An element is foreign to articles from this cost on: at least 20 times as common outside.
 _FOREIGN = 3.0
-_SURE = 10.0
 
 
-def _cost(name: str, key: str, costs: dict[str, float]) -> float:
-    if name in _LABELS or name in ("html", "body"):
-        return 0.0
-    if name in _ALIEN_ELEMENTS or key != name and _ALIEN_NAMES.search(key[len(name) + 1 :]):
-        return _SURE
-    return max(0.0, costs.get(key, 0.0))
+def _alien(name: str, key: str) -> bool:
+    """Whether the element or its name says that it is no part of an article."""
+    return name not in ("html", "body", *_LABELS) and bool(
+        name in _ALIEN_ELEMENTS or key != name and _ALIEN_NAMES.search(key[len(name) + 1 :]))
 
 
 def main_text(page: str | None, costs: dict[str, float]) -> str:
     """The text of the best-scoring contiguous part of a page."""
     blocks: list[tuple[float, str]] = []  # (score, text); text is "" for what is no content
-    held: list[tuple[str, float, bool]] = []  # open containers: name, cost, is a label
+    # Open containers: name, is alien, is a label, learned to be foreign: by its name, by its tag
+    held: list[tuple[str, bool, bool, bool, bool]] = []
+    linked = False
     labelled = any(name in _LABELS for kind, name, _ in parts(page or "") if kind == "open")
     for kind, name, content in parts(page or ""):
+        inside = any(label for _, _, label, *_ in held)  # a labelled article stays in one piece
         if kind == "text":
-            words = len(content.split())
-            inside = any(label for *_, label in held)
-            if any(cost >= _FOREIGN for _, cost, _ in held) or labelled and not inside:
-                blocks.append((0.0 if inside else -float(words), ""))
+            words = float(len(content.split()))
+            if any(alien for _, alien, *_ in held) or labelled and not inside:
+                blocks.append((0.0 if inside else -words, ""))
             else:
-                blocks.append((float(words), content))
+                # Menus and articles share tags without a name: there only links count against.
+                foreign = not inside and any(named or bare and linked for *_, named, bare in held)
+                blocks.append((-words if foreign else words, content))
             continue
-        cost = _cost(name, content, costs) if kind == "open" and name else 0.0
+        if name == "a":
+            linked = kind == "open"
         if name in _CONTAINERS:
             if kind == "open":
-                held.append((name, cost, name in _LABELS))
+                foreign = costs.get(content, 0.0) >= _FOREIGN
+                held.append((name, _alien(name, content), name in _LABELS,
+                             foreign and content != name, foreign and content == name))
             elif any(name == one for one, *_ in held):
                 while held.pop()[0] != name:
                     pass
-        inside = any(label for *_, label in held)  # a labelled article stays in one piece
-        blocks.append((0.0 if inside else -0.01 - cost * (name in _CONTAINERS),
-                       "" if name in _INLINE else " "))
+        blocks.append((0.0 if inside else -0.01, "" if name in _INLINE else " "))
     best, best_sum, first, total = (0, 0), 0.0, 0, 0.0
     for place, (score, _) in enumerate(blocks):
         if total <= 0:

@@ -130,3 +130,22 @@ def test_main_text_of_pages(spark):
     assert found[1] == found[2] == TEXT
     assert found[3] == found[4] == found[5] == "" and found[6] == "no tags"
     assert page_text.extract_text(frame.limit(0)).count() == 0
+
+
+STORY = "<p>" + " ".join(["Plain words of a story."] * 9) + "</p>"
+
+
+def found_text(spark, page, others):
+    frame = spark.createDataFrame([(0, "u", page), *[(i + 1, "u", o) for i, o in enumerate(others)]],
+                                  "page_id long, url string, html string")
+    return page_text.extract_text(frame).where("page_id = 0").first()["text"]
+
+
+def test_lists_and_tables_of_an_article_stay_though_menus_use_them(spark):
+    menu = "<ul><li><a href='/'>Home</a></li></ul><table><tr><td><a href='/'>News</a></td></tr></table>"
+    others = [f"<body>{menu}<nav>{menu}</nav><article>{STORY}</article></body>"] * 40
+    story = STORY + "<ul><li>First item</li></ul>" + STORY + "<table><tr><td>Cell</td></tr></table>"
+    want = " ".join(re.sub("<[^>]*>", " ", story).split())
+    for name in ("article", "div"):
+        page = f"<body>{menu}<{name}>{story}</{name}></body>"
+        assert found_text(spark, page, others) == want
