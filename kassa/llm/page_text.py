@@ -5,7 +5,7 @@ best contiguous part is long text with few foreign words in it. Which elements a
 learned from the pages that label their article themselves, with an <article> or <main> element:
 those that are common beside it and rare inside. What is learned only lowers the score of
 words outside labelled articles; it removes nothing from the part that is found. Elements whose name
-says menu, footer, advert or the like are left out of the text.
+says menu, footer, advert or the like are left out of the text, unless they are around all of it.
 
 Character references are decoded, white space inside a block becomes one space, and blocks are
 joined by one space. A null, empty or wordless page has an empty text; repeated pages repeat theirs.
@@ -17,7 +17,8 @@ import html
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -129,41 +130,77 @@ def element_costs(pages: DataFrame, most: int = 10_000) -> dict[str, float]:
 _FOREIGN = 3.0
 
 
-def _alien(name: str, key: str) -> bool:
-    """Whether the element or its name says that it is no part of an article."""
-    return name not in ("html", "body", *_LABELS) and bool(
-        name in _ALIEN_ELEMENTS or key != name and _ALIEN_NAMES.search(key[len(name) + 1 :]))
+# So many of the words have to stand at a level for the page's own text to be there.
+_SHARE = 0.1
 
 
-def main_text(page: str | None, costs: dict[str, float]) -> str:
-    """The text of the best-scoring contiguous part of a page."""
-    blocks: list[tuple[float, str]] = []  # (score, text); text is "" for what is no content
-    # Open containers: name, is alien, is a label, learned to be foreign: by its name, by its tag
-    held: list[tuple[str, bool, bool, bool, bool]] = []
+def _alien(name: str, key: str, inside: bool) -> int:
+    """How surely the element (2) or its name (1) says that it is no part of an article. A form can
+    hold a whole page; the header inside an article holds its title."""
+    if name in ("html", "body", *_LABELS) or inside and name == "header":
+        return 0
+    if name in _ALIEN_ELEMENTS:
+        return 1 if name == "form" else 2
+    named = _ALIEN_NAMES.search(key[len(name) + 1 :]) if key != name else None
+    return int(named is not None and not (inside and "header" in named[0].lower()))
+
+
+class _Piece(NamedTuple):
+    text: str
+    words: int  # 0 for tags
+    level: int  # how surely it is in alien containers, counted from the article if it is in one
+    around: int  # how surely the article is in alien containers, as those of comments are; or -1
+    foreign: bool  # by what is learned
+
+
+def _pieces(page: str, costs: dict[str, float]) -> Iterator[_Piece]:
+    # Open containers: name, level, level around the article, learned to be foreign: by name, by tag
+    held: list[tuple[str, int, int, bool, bool]] = [("", 0, -1, False, False)]
     linked = False
-    labelled = any(name in _LABELS for kind, name, _ in parts(page or "") if kind == "open")
-    for kind, name, content in parts(page or ""):
-        inside = any(label for _, _, label, *_ in held)  # a labelled article stays in one piece
+    for kind, name, content in parts(page):
+        _, level, around, named, bare = held[-1]
         if kind == "text":
-            words = float(len(content.split()))
-            if any(alien for _, alien, *_ in held) or labelled and not inside:
-                blocks.append((0.0 if inside else -words, ""))
-            else:
-                # Menus and articles share tags without a name: there only links count against.
-                foreign = not inside and any(named or bare and linked for *_, named, bare in held)
-                blocks.append((-words if foreign else words, content))
+            # Menus and articles share tags without a name: there only links count against.
+            yield _Piece(content, len(content.split()), level, around, named or bare and linked)
             continue
         if name == "a":
             linked = kind == "open"
         if name in _CONTAINERS:
-            if kind == "open":
-                foreign = costs.get(content, 0.0) >= _FOREIGN
-                held.append((name, _alien(name, content), name in _LABELS,
-                             foreign and content != name, foreign and content == name))
+            if kind == "open" and name in _LABELS and around < 0:
+                held.append((name, 0, level, False, False))
+            elif kind == "open":
+                foreign = around < 0 and costs.get(content, 0.0) >= _FOREIGN
+                held.append((name, level + _alien(name, content, around >= 0), around,
+                             named or foreign and content != name, bare or foreign and content == name))
             elif any(name == one for one, *_ in held):
                 while held.pop()[0] != name:
                     pass
-        blocks.append((0.0 if inside else -0.01, "" if name in _INLINE else " "))
+        yield _Piece("" if name in _INLINE else " ", 0, level, around, False)
+
+
+def _own_level(words: Iterable[tuple[int, int]]) -> int:
+    """Of (level, words), the lowest level with a fair share of the words: containers around the
+    whole text, whatever their names, are no menus or adverts."""
+    sums = Counter()
+    for level, count in words:
+        sums[level] += count
+    return next((x for x in sorted(sums) if sums[x] > 0 and sums[x] >= _SHARE * sums.total()), 0)
+
+
+def _best(pieces: list[_Piece], labelled: bool) -> tuple[float, str]:
+    """Score and text of the best contiguous part, inside labelled articles or beside them."""
+    around = _own_level((p.around, p.words) for p in pieces if p.around >= 0) if labelled else -1
+    own = [labelled == (p.around >= 0) and p.around <= around for p in pieces]
+    level = _own_level((p.level, p.words) for p, mine in zip(pieces, own) if mine)
+    blocks: list[tuple[float, str]] = []  # (score, text); text is "" for what is no content
+    for piece, mine in zip(pieces, own):
+        whole = labelled and mine  # a labelled article stays in one piece
+        if not piece.words:
+            blocks.append((0.0 if whole else -0.01, piece.text))
+        elif not mine or piece.level > level:
+            blocks.append((0.0 if whole else -float(piece.words), ""))
+        else:
+            blocks.append((float(-piece.words if piece.foreign else piece.words), piece.text))
     best, best_sum, first, total = (0, 0), 0.0, 0, 0.0
     for place, (score, _) in enumerate(blocks):
         if total <= 0:
@@ -171,7 +208,14 @@ def main_text(page: str | None, costs: dict[str, float]) -> str:
         total += score
         if total > best_sum:
             best, best_sum = (first, place + 1), total
-    return " ".join(html.unescape("".join(text for _, text in blocks[best[0] : best[1]])).split())
+    text = "".join(text for _, text in blocks[best[0] : best[1]])
+    return best_sum, " ".join(html.unescape(text).split())
+
+
+def main_text(page: str | None, costs: dict[str, float]) -> str:
+    """The text of the best-scoring contiguous part of a page."""
+    pieces = list(_pieces(page or "", costs))
+    return _best(pieces, any(piece.around >= 0 for piece in pieces))[1]
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

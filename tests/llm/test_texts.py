@@ -149,3 +149,18 @@ def test_lists_and_tables_of_an_article_stay_though_menus_use_them(spark):
     for name in ("article", "div"):
         page = f"<body>{menu}<{name}>{story}</{name}></body>"
         assert found_text(spark, page, others) == want
+
+
+def test_containers_around_the_whole_text_do_not_empty_it():
+    want = " ".join(re.sub("<[^>]*>", " ", STORY).split())
+    for around in ("form", "div class='layout has-sidebar'", "div class='elementor-widget-container'"):
+        end = f"</{around.split()[0]}>"
+        for begin, close in (("<article>", "</article>"), ("<div>", "</div>"),
+                             (f"<article><{around}>", f"{end}</article>")):
+            page = (f"<body><{around}><nav>Home and more</nav>{begin}{STORY}{close}"
+                    f"<div class='sidebar'>Other stories</div>{end}</body>")
+            assert page_text.main_text(page, {}) == want, page
+    title = f"<article><header><h1>Title</h1></header>{STORY}<form>Your name</form></article>"
+    assert page_text.main_text(title, {}) == "Title " + want
+    replies = f"<article>{STORY}</article><div id='comments'><article>Nice story!</article></div>"
+    assert page_text.main_text(replies, {}) == want
