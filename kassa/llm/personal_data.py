@@ -3,7 +3,7 @@
 Plain identifiers are found in the text as it stands. Disguised ones are found in a second reading:
 small transducers rewrite look-alike characters, spelled digits and "(at)" / "dot" disguises, the
 same rules search the rewritten text, and each hit is mapped back to the characters it came from.
-The second reading only adds spans that the first has not touched.
+The second reading adds the spans that are not within one of the first of the same kind.
 
 Spans count characters (code points), end exclusive. A null text is empty and holds nothing; each
 row is judged by itself, so repeated rows repeat their result.
@@ -126,7 +126,7 @@ def disguised_spans(text: str, plain: list[Span]) -> list[Span]:
         a, b = origin[first], origin[last]
         begin = a[0] if a[2] else a[0] + start - begins[first]
         stop = b[1] if b[2] else b[0] + end - begins[last]
-        if all(stop <= x or begin >= y for x, y, _ in plain):
+        if not any(x <= begin and stop <= y and kind == own for x, y, own in plain):
             spans.append((begin, stop, kind))
     return spans
 

@@ -56,6 +56,16 @@ def test_disguised_identifiers_map_back_to_their_characters():
     assert personal_data.masked(text, personal_data.plain_spans(text)) == "<EMAIL> and <IP>"
 
 
+def test_partly_disguised_addresses_are_masked_whole():
+    # All identifiers here are made up for the test.
+    for address in ("jоhn@example.com", "alice.smіth@example.com", "jane dot doe@example.com"):
+        text = f"[{address}], a@b.de"
+        plain = personal_data.plain_spans(text)
+        spans = sorted(plain + personal_data.disguised_spans(text, plain))
+        assert (1, 1 + len(address), 0) in spans
+        assert personal_data.masked(text, spans) == "[<EMAIL>], <EMAIL>"
+
+
 def test_long_texts_take_linear_time():
     for text in ("1" * 300_000, "a" * 300_000, "1." * 150_000, "@a" * 150_000, "+1 " * 100_000):
         personal_data.disguised_spans(text, personal_data.plain_spans(text))
