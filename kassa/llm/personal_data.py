@@ -15,6 +15,7 @@ import hashlib
 import re
 from bisect import bisect_right
 from collections.abc import Iterator
+from importlib.resources import files
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -41,15 +42,24 @@ LOOKALIKES = dict(zip("аеорсухіјѕԁһӏАВЕКМНОРСТХ" "οαι
 _FORMS = str.maketrans(LOOKALIKES | {chr(0xFEE0 + c): chr(c) for c in range(0x21, 0x7F)})
 _ODD = re.compile(f"[{''.join(LOOKALIKES)}！-～]")
 _WORD = "(?:" + "|".join(DIGIT_WORDS) + ")"
-# Without brackets, "at" and "dot" are ordinary words unless a usual ending follows.
-_ENDINGS = "com|org|net|edu|gov|info|io|eu|uk|de|fr|es|it|nl|ch|at"
+# Without brackets, "at" and "dot" are ordinary words unless a top-level domain follows. Some of
+# these are words too, as in "look at the dot in the middle".
+_ENDINGS = "|".join(files("kassa.llm").joinpath("top_level_domains.txt").read_text("ascii").split())
+_NO_HOST = (r"(?!(?:the|an?|this|that|each|every|one)\s+dot\s+"
+            r"(?:am|as|at|be|by|do|in|is|it|no|so|to)\b)")
 _REWRITES = re.compile(
     rf"(?P<digits>\b(?:plus\s+)?{_WORD}(?:[\s-]+{_WORD})+\b)"
     r"|(?P<at>\s*[\[({<]\s*(?:at|@)\s*[\])}>]\s*"
-    r"|\s+at\s+(?=[a-z0-9-]+(?:\s*[\[({<]\s*(?:dot|\.)\s*[\])}>]"
+    rf"|\s+at\s+{_NO_HOST}"
+    r"(?=[a-z0-9-]+(?:\s*[\[({<]\s*(?:dot|\.)\s*[\])}>]"
     rf"|(?:\s+dot\s+[a-z0-9-]+)*\s+dot\s+(?:{_ENDINGS})\b)))"
+    rf"|(?P<bare>\s+at\s+(?=(?:[a-z0-9-]+\.)+(?:{_ENDINGS})\b))"
     r"|(?P<dot>(?<=[a-z0-9])(?:\s*[\[({<]\s*(?:dot|\.)\s*[\])}>]\s*|\s+dot\s+)(?=[a-z0-9]))", re.I)
-_HINT = re.compile(rf"\bdot\b|[\[({{<]\s*(?:at|@|\.)\s*[\])}}>]|\b{_WORD}[\s-]+{_WORD}\b", re.I)
+# Before "at example.com": a name with a dot, digit or underscore, or one after a word for writing.
+_MAILBOX = re.compile(
+    r"(?:^|[^\w.%+-])(?:(?=[\w.%+-]*[a-z])(?=[a-z%+-]*[\d._])[\w.%+-]*[a-z0-9]"
+    r"|(?:e-?mails?|write|contact)(?:\s+(?:me|us|to|is|address))*\s*:?\s+[\w%+-]+)$", re.I | re.A)
+_HINT = re.compile(rf"\bdot\b|\bat\s+[a-z0-9-]+\.[a-z0-9]|[\[({{<]\s*(?:at|@|\.)\s*[\])}}>]|\b{_WORD}[\s-]+{_WORD}\b", re.I)
 _SPELLED = re.compile(rf"plus|{_WORD}", re.I)
 
 
@@ -103,12 +113,14 @@ def rewritten(text: str) -> tuple[str, list[int], list[tuple[int, int, bool]]]:
             length += len(piece)
 
     for m in _REWRITES.finditer(text):
+        if m["bare"] and not _MAILBOX.search(text[max(0, m.start() - 100) : m.start()]):
+            continue
         add(text[done : m.start()], done, m.start(), False)
         if m["digits"]:
             for word in _SPELLED.finditer(text, m.start(), m.end()):
                 add(DIGIT_WORDS.get(word[0].lower(), "+"), word.start(), word.end(), True)
         else:
-            add("@" if m["at"] else ".", m.start(), m.end(), True)
+            add("@" if m["at"] or m["bare"] else ".", m.start(), m.end(), True)
         done = m.end()
     add(text[done:], done, len(text), False)
     return "".join(pieces), begins, origin

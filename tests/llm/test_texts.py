@@ -66,8 +66,21 @@ def test_partly_disguised_addresses_are_masked_whole():
         assert personal_data.masked(text, spans) == "[<EMAIL>], <EMAIL>"
 
 
+def test_addresses_spelled_with_bare_words():
+    # All identifiers here are made up for the test.
+    for address in ("jane at company dot ca", "jane at company dot co dot jp", "jane at company dot pl",
+                    "jane at company dot dev", "jane.doe at example.com", "jane_7 at mail.example.pl"):
+        assert personal_data.disguised_spans(f"({address})", []) == [(1, 1 + len(address), 0)]
+    for text in ("write to john at example.com.", "e-mail: john at example.com"):
+        (begin, end, _), = personal_data.disguised_spans(text, [])
+        assert text[begin:end] == "john at example.com"
+    for text in ("Look at the dot in the middle", "prices at example.com", "version 2.0 at example.com"):
+        assert personal_data.disguised_spans(text, []) == []
+
+
 def test_long_texts_take_linear_time():
-    for text in ("1" * 300_000, "a" * 300_000, "1." * 150_000, "@a" * 150_000, "+1 " * 100_000):
+    for text in ("1" * 300_000, "a" * 300_000, "1." * 150_000, "@a" * 150_000, "+1 " * 100_000,
+                 "a.b at a.de " * 30_000, "a at " + "a." * 150_000):
         personal_data.disguised_spans(text, personal_data.plain_spans(text))
 
 
