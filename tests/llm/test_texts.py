@@ -108,6 +108,18 @@ def test_licences_by_canonical_text(spark):
     assert not re.search("Python|Pandas|Arrow", plan)
 
 
+def test_licences_of_several_paragraphs(spark):
+    mit, isc = licences.LICENCES["MIT"][2], licences.LICENCES["ISC"][0]
+    apache, first = licences.LICENCES["Apache-2.0"][1], mit.split("\n\n")[0]
+    texts = [(20, "MIT License\n\nCopyright (c) 2020 Somebody\n\n" + mit),
+             (21, f"An article.\n\n{isc}\n\nMore of it.\n\n{apache}\n\nEnd."),
+             (22, mit.replace("\n\n", "\n\nSomething else.\n\n")), (23, first),
+             (24, first), (24, mit[len(first):])]
+    found = licences.find_licences(documents(spark, texts))
+    assert sorted(map(tuple, found.collect())) == [
+        (20, "MIT", False), (21, "Apache-2.0", False), (21, "ISC", False)]
+
+
 def test_quality_on_held_out_documents(spark):
     draw, texts, labels = random.Random(3), [], []
     for i in range(500):
