@@ -145,6 +145,11 @@ def _alien(name: str, key: str, inside: bool) -> int:
     return int(named is not None and not (inside and "header" in named[0].lower()))
 
 
+# Words of a labelled article weigh so much more than those beside it, or less if it is in an alien
+# container. The longest article decides: teasers and comments are labelled too, but short.
+_BONUS = 2.0
+
+
 class _Piece(NamedTuple):
     text: str
     words: int  # 0 for tags
@@ -187,11 +192,18 @@ def _own_level(words: Iterable[tuple[int, int]]) -> int:
     return next((x for x in sorted(sums) if sums[x] > 0 and sums[x] >= _SHARE * sums.total()), 0)
 
 
+def _level_beside(pieces: list[_Piece]) -> int:
+    """The level of the page's own text beside its articles, no deeper than the articles are."""
+    return min([_own_level((p.level, p.words) for p in pieces if p.around < 0),
+                *(p.around for p in pieces if p.around >= 0 and p.words)])
+
+
 def _best(pieces: list[_Piece], labelled: bool) -> tuple[float, str]:
     """Score and text of the best contiguous part, inside labelled articles or beside them."""
     around = _own_level((p.around, p.words) for p in pieces if p.around >= 0) if labelled else -1
     own = [labelled == (p.around >= 0) and p.around <= around for p in pieces]
-    level = _own_level((p.level, p.words) for p, mine in zip(pieces, own) if mine)
+    level = (_own_level((p.level, p.words) for p, mine in zip(pieces, own) if mine) if labelled
+             else _level_beside(pieces))
     blocks: list[tuple[float, str]] = []  # (score, text); text is "" for what is no content
     for piece, mine in zip(pieces, own):
         whole = labelled and mine  # a labelled article stays in one piece
@@ -215,7 +227,12 @@ def _best(pieces: list[_Piece], labelled: bool) -> tuple[float, str]:
 def main_text(page: str | None, costs: dict[str, float]) -> str:
     """The text of the best-scoring contiguous part of a page."""
     pieces = list(_pieces(page or "", costs))
-    return _best(pieces, any(piece.around >= 0 for piece in pieces))[1]
+    beside, text = _best(pieces, False)
+    level, longest, words = _level_beside(pieces), 0.0, 0
+    for piece in pieces:
+        words = words + piece.words if piece.around >= 0 else 0
+        longest = max(longest, words * (_BONUS if piece.around <= level else 1 / _BONUS))
+    return _best(pieces, True)[1] if longest and longest >= beside else text
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

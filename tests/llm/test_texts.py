@@ -199,3 +199,12 @@ def test_containers_around_the_whole_text_do_not_empty_it():
     assert page_text.main_text(title, {}) == "Title " + want
     replies = f"<article>{STORY}</article><div id='comments'><article>Nice story!</article></div>"
     assert page_text.main_text(replies, {}) == want
+
+
+def test_the_story_wins_over_labelled_teasers_and_comments():
+    want = " ".join(re.sub("<[^>]*>", " ", STORY).split())
+    teasers = "<article><h3>Another story</h3><p>Read on</p></article>" * 9
+    comments = "<div id='comments'>" + "<article>A comment of some length.</article>" * 9 + "</div>"
+    for page in (f"<div>{STORY}</div>{teasers}", f"{teasers}<div>{STORY}</div>{comments}",
+                 f"<article>{STORY}</article><div>More on other pages</div>{comments}"):
+        assert page_text.main_text(f"<body><nav>Home</nav>{page}</body>", {}) == want, page
