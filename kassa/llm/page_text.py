@@ -14,17 +14,16 @@ joined by one space. A null, empty or wordless page has an empty text; repeated
 from __future__ import annotations
 
 import html
-import math
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Container, Iterable, Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kassa.llm.tables import read_table, rows_of
+from kassa.llm.tables import read_table, rows_of, stored
 
 _PARTS = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|title|textarea|select|iframe)\b"
@@ -117,17 +116,36 @@ def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                           ["element", "inside", "outside"])
 
 
-def element_costs(pages: DataFrame, most: int = 10_000) -> dict[str, float]:
-    """What each element costs, from all labelled pages: the log of how much more often it is
-    outside an article than inside, for the ``most`` frequent elements."""
-    seen = (pages.select("html").mapInArrow(_counts, "element string, inside long, outside long")
+# Elements are foreign to articles if they are so many times as common beside them.
+_FOREIGN = 20
+
+
+def foreign_elements(pages: DataFrame) -> DataFrame:
+    """(element) of every container that is foreign to the articles of all labelled pages."""
+    return (pages.select("html").mapInArrow(_counts, "element string, inside long, outside long")
             .groupBy("element").agg(F.sum("inside").alias("inside"), F.sum("outside").alias("outside"))
-            .orderBy(F.desc(F.col("inside") + F.col("outside")), "element").limit(most))
-    return {r["element"]: math.log((r["outside"] + 1) / (r["inside"] + 1)) for r in seen.collect()}
+            .where((F.col("outside") + 1) >= _FOREIGN * (F.col("inside") + 1)).select("element"))
+
+
+def _elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct containers of each page."""
+    for batch in batches:
+        for part in rows_of(iter([batch]), 1000):
+            found = [(page_key, element) for page_key, page in zip(
+                part.column("page_key").to_pylist(), part.column("html").to_pylist())
+                for element in {key for kind, name, key in parts(page or "")
+                                if kind == "open" and name in _CONTAINERS}]
+            yield pa.record_batch([pa.array([x for x, _ in found], pa.int64()),
+                                   pa.array([x for _, x in found], pa.string())],
+                                  ["page_key", "element"])
 
 
-# An element is foreign to articles from this cost on: at least 20 times as common outside.
-_FOREIGN = 3.0
+def _with_foreign(pages: DataFrame, foreign: DataFrame) -> DataFrame:
+    """``pages`` with the foreign elements that each page has, by joins that no table outgrows."""
+    keyed = pages.withColumn("page_key", F.xxhash64("html"))
+    own = (keyed.select("page_key", "html").mapInArrow(_elements, "page_key long, element string")
+           .join(foreign, "element").groupBy("page_key").agg(F.collect_set("element").alias("foreign")))
+    return keyed.join(own, "page_key", "left").drop("page_key")
 
 
 # So many of the words have to stand at a level for the page's own text to be there.
@@ -158,7 +176,7 @@ class _Piece(NamedTuple):
     foreign: bool  # by what is learned
 
 
-def _pieces(page: str, costs: dict[str, float]) -> Iterator[_Piece]:
+def _pieces(page: str, foreign_ones: Container[str]) -> Iterator[_Piece]:
     # Open containers: name, level, level around the article, learned to be foreign: by name, by tag
     held: list[tuple[str, int, int, bool, bool]] = [("", 0, -1, False, False)]
     linked = False
@@ -174,7 +192,7 @@ def _pieces(page: str, costs: dict[str, float]) -> Iterator[_Piece]:
             if kind == "open" and name in _LABELS and around < 0:
                 held.append((name, 0, level, False, False))
             elif kind == "open":
-                foreign = around < 0 and costs.get(content, 0.0) >= _FOREIGN
+                foreign = around < 0 and content in foreign_ones
                 held.append((name, level + _alien(name, content, around >= 0), around,
                              named or foreign and content != name, bare or foreign and content == name))
             elif any(name == one for one, *_ in held):
@@ -224,9 +242,9 @@ def _best(pieces: list[_Piece], labelled: bool) -> tuple[float, str]:
     return best_sum, " ".join(html.unescape(text).split())
 
 
-def main_text(page: str | None, costs: dict[str, float]) -> str:
-    """The text of the best-scoring contiguous part of a page."""
-    pieces = list(_pieces(page or "", costs))
+def main_text(page: str | None, foreign: Container[str]) -> str:
+    """The text of the best-scoring contiguous part of a page, given the foreign elements."""
+    pieces = list(_pieces(page or "", foreign))
     beside, text = _best(pieces, False)
     level, longest, words = _level_beside(pieces), 0.0, 0
     for piece in pieces:
@@ -235,20 +253,28 @@ def main_text(page: str | None, costs: dict[str, float]) -> str:
     return _best(pieces, True)[1] if longest and longest >= beside else text
 
 
-def extract_text(pages: DataFrame) -> DataFrame:
-    """Per row of ``pages`` (page_id, url, html): page_id, url, text and n_chars, its characters."""
-    costs = pages.sparkSession.sparkContext.broadcast(element_costs(pages))
+def extract_text(pages: DataFrame, most: int = 50_000) -> DataFrame:
+    """Per row of ``pages`` (page_id, url, html): page_id, url, text and n_chars, its characters.
+    Up to ``most`` foreign elements are sent to all tasks; more are joined to the pages."""
+    rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"),
+                        F.col("html").cast("string"))
+    foreign = stored(foreign_elements(rows), "foreign-elements")
+    few = [r["element"] for r in foreign.limit(most + 1).collect()]
+    joined = len(few) > most
+    shared = pages.sparkSession.sparkContext.broadcast(frozenset() if joined else frozenset(few))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows_of(batches, 1000):
-            texts = [main_text(page, costs.value) for page in batch.column("html").to_pylist()]
+            html_pages = batch.column("html").to_pylist()
+            own = ([frozenset(x or ()) for x in batch.column("foreign").to_pylist()] if joined
+                   else [shared.value] * len(html_pages))
+            texts = [main_text(page, foreign) for page, foreign in zip(html_pages, own)]
             yield pa.record_batch(
                 [batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string()),
                  pa.array([len(text) for text in texts], pa.int64())],
                 ["page_id", "url", "text", "n_chars"])
 
-    return pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"),
-                        F.col("html").cast("string")).mapInArrow(
+    return (_with_foreign(rows, foreign) if joined else rows).mapInArrow(
         run, "page_id long, url string, text string, n_chars long")
 
 

@@ -208,3 +208,15 @@ def test_the_story_wins_over_labelled_teasers_and_comments():
     for page in (f"<div>{STORY}</div>{teasers}", f"{teasers}<div>{STORY}</div>{comments}",
                  f"<article>{STORY}</article><div>More on other pages</div>{comments}"):
         assert page_text.main_text(f"<body><nav>Home</nav>{page}</body>", {}) == want, page
+
+
+def test_rare_foreign_elements_count_in_any_number(spark):
+    boxes = [f"<div class='x{i}'>Buy this very cheap thing now</div>" for i in range(4)]
+    labelled = [f"<body>{box}<article>{STORY}</article></body>" for box in boxes for _ in range(30)]
+    bare = [f"<body>{box}<div>{STORY}</div></body>" for box in boxes]
+    frame = spark.createDataFrame([(i, "u", page) for i, page in enumerate(bare + labelled + [None])],
+                                  "page_id long, url string, html string")
+    want = " ".join(re.sub("<[^>]*>", " ", STORY).split())
+    for most in (2, 50_000):
+        rows = page_text.extract_text(frame, most).collect()
+        assert len(rows) == 125 and {r["text"] for r in rows if r["page_id"] < 124} == {want}
