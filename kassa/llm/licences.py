@@ -13,6 +13,10 @@ one row; repeated documents repeat their rows only if they have different ids.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,6 +53,23 @@ LICENCES = {
         "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
     ],
 }
+
+
+def _full_texts() -> Iterator[tuple[str, str]]:
+    """(licence, text) of the files in licence_texts, named by licence and, after _, by wording. Texts
+    with a preface or an appendix are also known without them, as copies often leave them out."""
+    for file in sorted(files("kassa.llm").joinpath("licence_texts").iterdir(), key=lambda f: f.name):
+        text, name = file.read_text("utf-8"), file.name.removesuffix(".txt").split("_")[0]
+        yield name, text
+        terms = re.split(r"(?m)^.*END OF TERMS AND CONDITIONS", text)[0]
+        terms = re.sub(r"(?s)\A.{,600}?Everyone is permitted to copy.*?\n\s*\n", "", terms)
+        if terms != text:
+            yield name, terms
+
+
+for _name, _text in _full_texts():
+    LICENCES.setdefault(_name, []).append(_text)
+
 # Spellings that licence guidelines treat as the same word, after case and punctuation are gone.
 SPELLINGS = {"licence": "license", "licenced": "licensed", "sub license": "sublicense",
              "non commercial": "noncommercial", "non infringement": "noninfringement",
@@ -57,9 +78,11 @@ SPELLINGS = {"licence": "license", "licenced": "licensed", "sub license": "subli
 
 
 def canonical(text: Column) -> Column:
-    """Lower-case words with one space between them, line by line; copyright lines are empty."""
+    """Lower-case words with one space between them, line by line, without the numbers of list items;
+    copyright lines are empty."""
     lines = F.regexp_replace(F.lower(text), 
                              r"(?m)^[^\p{L}\n]*(copyright\s*(\(c\)|©|\d)|\(c\)|©)[^\n]*$", "")
+    lines = F.regexp_replace(lines, r"(?m)^[^\p{L}\p{N}\n]*+\d{1,2}[.)][ \t]++(?=\p{L})", "")
     words = F.regexp_replace(lines, r"[^\p{L}\p{N}\n]++", " ")
     for spelling, word in SPELLINGS.items():
         words = F.replace(words, F.lit(spelling), F.lit(word))

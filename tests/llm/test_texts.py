@@ -120,6 +120,18 @@ def test_licences_of_several_paragraphs(spark):
         (20, "MIT", False), (21, "Apache-2.0", False), (21, "ISC", False)]
 
 
+def test_full_licence_texts(spark):
+    names = ["Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "CC0-1.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1",
+             "LGPL-3.0", "MPL-2.0"]
+    full = {name: max(licences.LICENCES[name], key=len) for name in names}
+    texts = [(i, "Our licence\n\n" + full[name] + "\n\nThe end.") for i, name in enumerate(names)]
+    terms = full["GPL-3.0"].split("END OF TERMS")[0]
+    texts += [(20, full["GPL-3.0"]), (21, terms), (22, terms[: len(terms) // 2])]
+    found = licences.find_licences(documents(spark, texts))
+    assert sorted(map(tuple, found.collect())) == [
+        *((i, name, False) for i, name in enumerate(names)), (20, "GPL-3.0", True), (21, "GPL-3.0", False)]
+
+
 def test_quality_on_held_out_documents(spark):
     draw, texts, labels = random.Random(3), [], []
     for i in range(500):
