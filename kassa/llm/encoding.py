@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import struct
 from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -22,13 +23,15 @@ _MARKS = ".,;:!?*&%$#|)-\""
 
 
 class _Letters(dict):
-    """How the tokenizer's model spells each character, filled as characters come."""
+    """How the tokenizer's model spells each letter, filled as characters come; a space stands for
+    whatever the tokenizer doesn't leave in one piece with a letter before it."""
 
     def __init__(self, tokenizer: Tokenizer):
         self.pieces = tokenizer.pre_tokenizer.pre_tokenize_str
 
     def __missing__(self, code: int) -> str:
-        self[code] = spelled = "".join(piece for piece, _ in self.pieces(chr(code)))
+        pieces = self.pieces("a" + chr(code))
+        self[code] = spelled = pieces[0][0][1:] if len(pieces) == 1 else " "
         return spelled
 
 
@@ -48,10 +51,15 @@ class TextEncoder:
         ids = self.tokenizer.encode(text, add_special_tokens=False).ids
         return np.array(ids, "<u4").tobytes()
 
-    def _letters(self, stem: str) -> bytes:
-        """Ids of a lower-case word made of letters alone, which the model takes in one piece."""
-        if not stem.isascii():
+    def _letters(self, stem: str) -> bytes | None:
+        """Ids of a word that the model takes in one piece: letters alone, after the tokenizer's own
+        normaliser, which splits some letters and lower-cases others than Python does."""
+        if stem.isascii():
+            stem = stem.lower()
+        else:
             stem = self.tokenizer.normalizer.normalize_str(stem).translate(self.letters)
+            if " " in stem:
+                return None
         ids = [token.id for token in self.tokenizer.model.tokenize(stem)]
         return struct.pack(f"<{len(ids)}I", *ids)
 
@@ -63,12 +71,11 @@ class TextEncoder:
         stems = self.stems
         ids = stems.get(stem)
         if ids is None:
-            if not stem.isalpha():
+            ids = self._letters(stem) if stem.isalpha() else None
+            if ids is None:
                 ids, marks = self._ids(word), ""
-            else:
-                ids = self._letters(stem.lower())
-                if len(stems) < KEPT_STEMS:
-                    stems[stem] = ids
+            elif len(stems) < KEPT_STEMS:
+                stems[stem] = ids
         if marks:
             if marks not in stems:
                 stems[marks] = self._ids(marks)
@@ -84,7 +91,9 @@ class TextEncoder:
             return self._ids(text)
         known, new = self.words.get, self._word
         if "Σ" not in text and "<|" not in text:  # Sigma's lower case depends on its place
-            text = text.lower()
+            lower = text.lower()
+            if text.isascii() or is_normalized("NFC", text) and is_normalized("NFC", lower):
+                text = lower
         words = text.replace("\n", " ").split(" ")
         return b"".join([ids if (ids := known(word)) is not None else new(word) for word in words])
 

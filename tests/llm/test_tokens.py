@@ -10,7 +10,8 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from kassa.llm import packing, token_files
+from kassa.llm import encoding, packing, token_files
+from kassa.llm.tables import tokenizer_path
 from tests.llm.cases import documents, odd_texts, prose
 
 
@@ -20,6 +21,22 @@ def ids_of():
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
+def test_words_of_many_scripts_have_the_tokenizer_s_ids(ids_of):
+    encode = encoding.encoder(tokenizer_path(None)).encode
+    known = ["ΟΔΟΣ", "ΟΔΟΣ.", "হয়", "হয়.", "क़लम", "שׁלום,", "J\u030cJ\u030c", "İstanbul", "e\u0301", "ﬁn",
+             "Ǆ", "ǅ", "K", "Å", "가", "ᄀ\u1161", "ẞ", "ŉ", "a\u0345", "Ω'S", "ΑΣ ΑΣΑ Σ"]
+    draw = random.Random(3)
+    blocks = [range(0x41, 0x250), range(0x370, 0x530), range(0x590, 0x700), range(0x900, 0xE00),
+              range(0x1E00, 0x2000), range(0x2C00, 0x2E00), range(0xA720, 0xA800),
+              range(0xFB00, 0xFB50), range(0x10400, 0x10450), range(0x300, 0x370)]
+    for _ in range(20_000):
+        block = draw.choice(blocks)
+        word = "".join(chr(draw.choice(block)) for _ in range(draw.randint(1, 5)))
+        known.append(word + draw.choice(["", "", ".", "!?", "'s", " Σ", "\u0301"]))
+    wrong = [w for w in known if np.frombuffer(encode(w), "<u4").tolist() != ids_of(w)]
+    assert not wrong, wrong[:20]
+
+
 def crc(ids):
     return zlib.crc32(struct.pack(f"<{len(ids)}I", *ids))
 
