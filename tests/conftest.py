@@ -16,7 +16,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 TABLE_NAMES = ("t_cities", "t_branches", "t_products", "t_sales", "sales_csv_lines",
-               "export_csv_lines")
+               "export_csv_lines", "till_sales", "sales_feed")
 
 
 def data_dir(scale: str) -> str:

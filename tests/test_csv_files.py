@@ -107,7 +107,8 @@ def test_one_bad_row_rejects_the_file(spark, scratch_dir, table, bad_line, rule)
     bad = _write(os.path.join(scratch_dir, "bad"), {f"t_{table}.csv": text + bad_line})
     with pytest.raises(LoadRejected) as err:
         loading.load_csv_table(spark, f"{bad}/t_{table}.csv", table, path)
-    assert err.value.violations.get(rule) == 1, err.value.violations
+    rows = 2 if rule.endswith("repeated") else 1  # both rows that share a key or id count
+    assert err.value.violations.get(rule) == rows, err.value.violations
     assert read_table(spark, path).count() == first
 
 
