@@ -102,15 +102,16 @@ def blocks(texts: pa.Array, most: int = _BLOCK) -> Iterator[tuple[int, int]]:
         first = last
 
 
-def words_of(texts: pa.Array) -> Words:
-    """The words of the texts of a large_string array without nulls."""
+def words_of(texts: pa.Array, symbol: np.ndarray = WORD_BYTES) -> Words:
+    """The words of the texts of a large_string array without nulls: runs of bytes whose ``symbol``
+    isn't 0."""
     data, places = text_bytes(texts)
     hashes, begins, first = [], [], 0
     while first < len(data):  # long inputs go in parts, cut between words
         last = min(len(data), first + _BLOCK)
-        while last < len(data) and WORD_BYTES[data[last]]:
+        while last < len(data) and symbol[data[last]]:
             last += 1
-        symbols = WORD_BYTES[data[first:last]]
+        symbols = symbol[data[first:last]]
         inner = places[(places >= first) & (places <= last)] - first
         begin, end = runs(symbols, inner)
         hashes.append(run_hashes(symbols, begin, end))
