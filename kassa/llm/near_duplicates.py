@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from kassa.llm.components import components
-from kassa.llm.tables import read_table, stored, text_column
+from kassa.llm.tables import read_table, rows_of, stored, text_column
 from kassa.llm.words import Words, blocks, mixed, shingles, words_of
 
 SHINGLE = 5
@@ -174,7 +174,7 @@ def _compared(similarity: float):
     """Similar pairs between two blocks of a bucket, one for each text and group it is linked to."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in rows_of(batches, 1):  # one pair of blocks as Python objects at a time
             links = set()
             for pair in batch.to_pylist():
                 left, right = pair["few"], pair["all"]
