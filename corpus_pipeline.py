@@ -19,8 +19,8 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Drop the documents that the quality classifier rejects."""
     labels = read_table(spark, sf_dir, "labels")
     model = quality.learn_quality(read_table(spark, sf_dir, "documents"), labels)
-    rows = docs.select("text", F.struct(*docs.columns).alias("row"))
-    return quality.score_quality(rows, model).where(F.col("score") >= quality.GOOD).select("row.*")
+    score = "_".join(["score", *docs.columns])  # a name that no column has
+    return quality.score_quality(docs, model, score).where(F.col(score) >= quality.GOOD).drop(score)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kassa.llm.tables import read_table, stored, text_column
+from kassa.llm.tables import read_table, rows_of, stored, text_column
 from kassa.llm.words import Words, blocks, mixed, run_hashes, runs, text_bytes
 
 LABELLED = 8000  # labelled documents to learn from, and
@@ -31,6 +31,7 @@ DIMENSIONS, AROUND = 64, 2
 HIDDEN, STEPS, RATE = 24, 1500, 0.01
 GOOD = 0.7
 _REPEATED = np.uint64(0x5EED)
+_ROWS = 1024  # that are scored and handed back at a time
 
 
 def _signs() -> tuple[np.ndarray, np.ndarray]:
@@ -251,7 +252,7 @@ def score_quality(docs: DataFrame, model: tuple[Vectors, Network], score: str =
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vectors, network = shared.value
-        for batch in batches:
+        for batch in rows_of(batches, _ROWS):
             texts = text_column(batch)
             scores = [network.scores(vectors.pooled(texts[a:b])) for a, b in blocks(texts)]
             yield pa.record_batch(
