@@ -8,7 +8,7 @@ context was seen, in buckets that double in width. One in ``DELETED`` training t
 the counts while expectation-maximisation looks for the weights under which those texts are most
 likely; the counts that texts are scored with have them in again.
 
-Texts are worked on in pieces of about ``PIECE`` bytes:
+Texts are worked on in pieces of at most about ``PIECE`` bytes:
 
 1. Each piece is stored as its distinct words and the order in which they come.
 2. Each piece asks for its distinct n-grams, dealt out by hash to as many buckets as the corpus
@@ -42,8 +42,8 @@ from kassa.llm.words import blocks, mixed, words_of
 
 ORDER = 3
 DELETED = 20
-PIECE = 1 << 23
-BUCKET = 4_000_000  # n-grams of all pieces together that one bucket counts
+PIECE, _ROWS = 1 << 22, 4096
+BUCKET = 2_000_000  # n-grams of all pieces together that one bucket counts
 ADDED = 0.1  # to every count, in the plain word probabilities that scores are compared with
 ROUNDS = 100
 _STEPS = 16  # parts of a doubling, in which EM tells ratios of estimates apart
@@ -91,12 +91,12 @@ def unpacked(data: bytes) -> np.ndarray:
 
 def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     piece = TaskContext.get().partitionId() << 32
-    for batch in batches:
+    for batch in rows_of(batches, _ROWS):
         texts = text_column(batch)
         left_out = np.array(batch.column("deleted"))
-        for deleted in (False, True):
+        for deleted in (True, False):
             rows = pa.array(np.flatnonzero(left_out == deleted))
-            own, of = texts.take(rows), batch.take(rows)
+            own, of = texts.take(rows), batch.select(["doc_id", "held_out"]).take(rows)
             for a, b in blocks(own, PIECE):
                 words = words_of(own[a:b], TOKEN_BYTES)
                 known, place = np.unique(np.insert(words.hashes, words.first[1:], _END),
