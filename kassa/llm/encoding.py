@@ -15,10 +15,10 @@ from unicodedata import is_normalized
 import numpy as np
 from tokenizers import Tokenizer
 
-# Words and stems kept per Python worker, some 100 bytes each. The frequent ones come early; when a
+# Words and stems kept per Python worker, some 200 bytes each. The frequent ones come early; when a
 # store is full, further words are encoded each time they come.
-KEPT_WORDS = 500_000
-KEPT_STEMS = 700_000
+KEPT_WORDS = 200_000
+KEPT_STEMS = 300_000
 _MARKS = ".,;:!?*&%$#|)-\""
 
 
