@@ -21,6 +21,8 @@ PRODUCTS = "t_products"
 SALES = "t_sales"
 SALES_CSV_LINES = "sales_csv_lines"
 EXPORT_CSV_LINES = "export_csv_lines"
+TILL_SALES = "till_sales"
+SALES_FEED = "sales_feed"
 
 # Declared sizes: keys are varchar(36), branch texts varchar(50).
 KEY_LENGTH = 36

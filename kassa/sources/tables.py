@@ -45,6 +45,14 @@ def export_csv_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, schema.EXPORT_CSV_LINES)
 
 
+def till_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, schema.TILL_SALES)
+
+
+def sales_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, schema.SALES_FEED)
+
+
 TABLE_NAMES = (schema.CITIES, schema.BRANCHES, schema.PRODUCTS, schema.SALES,
                schema.SALES_CSV_LINES)
 
