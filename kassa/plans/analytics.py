@@ -227,7 +227,8 @@ def pareto_product_share(sales: DataFrame) -> DataFrame:
     """Products by units descending with their 1-based position and the cumulative share of
     all units up to and including them. Running sums come from the distributed positions
     operator, so the product list is never gathered into one task."""
-    per_product = units_by(sales.where(F.col("product_key").isNotNull()), ["product_key"])
+    ensure_checkpoint_dir(sales.sparkSession)
+    per_product = units_by(sales.where(F.col("product_key").isNotNull()), ["product_key"]).checkpoint()
     ordered = with_positions(
         per_product,
         [F.desc_nulls_last("units"), F.asc("product_key")],

@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from kassa.plans import classes, reports
+from kassa.plans import analytics, classes, reports
 from kassa.sources import tables
 from tests.conftest import data_dir
 
@@ -81,3 +81,20 @@ def test_results_do_not_depend_on_the_session_time_zone(spark):
             assert got == base, zone
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+@pytest.mark.parametrize("query", [classes.product_classes, classes.class_unit_shares, classes.branch_classes,
+                                   analytics.pareto_product_share, classes.product_classes_per_city])
+def test_class_queries_read_the_sales_once(spark, query):
+    folder = data_dir("sf0.001")
+    sales, read = tables.sales(spark, folder), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    dims = [tables.branches(spark, folder), tables.cities(spark, folder)]
+    query(sales.mapInArrow(counted, sales.schema),
+          *(dims if query is classes.product_classes_per_city else [])).collect()
+    assert 0 < read.value <= sales.count()
