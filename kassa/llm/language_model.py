@@ -42,7 +42,7 @@ from kassa.llm.words import blocks, mixed, words_of
 
 ORDER = 3
 DELETED = 20
-PIECE, _ROWS = 1 << 22, 4096
+PIECE, _ROWS = 6 << 20, 4096
 BUCKET = 2_000_000  # n-grams of all pieces together that one bucket counts
 ADDED = 0.1  # to every count, in the plain word probabilities that scores are compared with
 ROUNDS = 100
