@@ -15,8 +15,15 @@ from kassa.llm import decontamination, near_duplicates, packing, personal_data,
 from kassa.llm.tables import read_table, stored
 
 
+def _in_small_batches(spark: SparkSession) -> None:
+    """Let Spark hand texts to Python a thousand at a time: whole documents make large batches, which
+    the JVM and Python both hold in memory. The setting stays for the rest of the session."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+
+
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
+    _in_small_batches(spark)
     labels = read_table(spark, sf_dir, "labels")
     model = quality.learn_quality(read_table(spark, sf_dir, "documents"), labels)
     score = "_".join(["score", *docs.columns])  # a name that no column has
@@ -25,16 +32,19 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
+    _in_small_batches(spark)
     return near_duplicates.one_of_each_group(docs)
 
 
 def unseen_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold passages of benchmark items."""
+    _in_small_batches(spark)
     return decontamination.without_leaks(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def anonymous_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data in the texts by its kind and count their characters anew."""
+    _in_small_batches(spark)
     masked = personal_data.mask_personal_data(docs)
     return masked.withColumn("n_chars", F.when(F.col("text").isNotNull(), F.length("text"))
                              .otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
@@ -42,6 +52,7 @@ def anonymous_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack the documents into sequences of tokens."""
+    _in_small_batches(spark)
     return packing.pack_documents(docs)
 
 
