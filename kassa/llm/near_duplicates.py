@@ -40,8 +40,9 @@ SIMILARITY = 0.8
 BANDS, ROWS = 24, 4
 REGISTERS = BANDS * ROWS
 SKETCHES = ("row long, doc_id long, text_key long, copy binary, buckets array<long>, "
-            "units binary")
-_BLOCK, _COLUMNS = 64, 8192
+            "units binary, room long")
+# Bytes of the texts in a block, each with what it takes besides its units; units compared at a time.
+_BLOCK, _EACH, _COLUMNS = 1 << 21, 1024, 1024
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -128,8 +129,8 @@ def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch(
                 [pa.array(np.arange(row, row + b - a)), batch.column("doc_id")[a:b],
                  batch.column("text_key")[a:b], pa.array(copies, pa.binary()), pa.array(buckets, pa.list_(pa.int64())),
-                 pa.array(own, pa.binary())],
-                ["row", "doc_id", "text_key", "copy", "buckets", "units"])
+                 pa.array(own, pa.binary()), pa.array([len(u) + _EACH for u in own], pa.int64())],
+                ["row", "doc_id", "text_key", "copy", "buckets", "units", "room"])
             row += b - a
 
 
@@ -158,14 +159,20 @@ def _linked(pairs: DataFrame, sketches: DataFrame, similarity: float) -> DataFra
 
 
 def _matrix_parts(units: list[np.ndarray]) -> Iterator[np.ndarray]:
-    """Which texts hold which units, as 0/1 matrices of at most ``_COLUMNS`` units each."""
+    """Which texts hold which units, as 0/1 matrices of at most ``_COLUMNS`` units each. Units of a
+    single text are left out, as no two texts share them."""
     text = np.repeat(np.arange(len(units)), [len(u) for u in units])
-    known, unit = np.unique(np.concatenate(units), return_inverse=True)
-    order = np.argsort(unit, kind="stable")
-    text, unit = text[order], unit[order]
-    for low in range(0, len(known), _COLUMNS):
+    value = np.concatenate(units)
+    order = np.argsort(value, kind="stable")
+    text, value = text[order], value[order]
+    again = np.append(value[1:] == value[:-1], False)
+    common = again | np.append(False, again[:-1])
+    text, value = text[common], value[common]
+    unit = np.cumsum(np.append(True, value[1:] != value[:-1])[: len(value)]) - 1
+    known = int(unit[-1]) + 1 if len(unit) else 0
+    for low in range(0, known, _COLUMNS):
         a, b = np.searchsorted(unit, (low, low + _COLUMNS))
-        held = np.zeros((len(units), min(_COLUMNS, len(known) - low)), np.float32)
+        held = np.zeros((len(units), min(_COLUMNS, known - low)), np.float32)
         held[text[a:b], unit[a:b] - low] = 1
         yield held
 
@@ -180,7 +187,9 @@ def _compared(similarity: float):
                 left, right = pair["few"], pair["all"]
                 units = [np.frombuffer(x["units"], "<u4") for x in left + right]
                 size, k = np.array([len(u) for u in units]), len(left)
-                shared = sum(part[:k] @ part[k:].T for part in _matrix_parts(units))
+                shared = np.zeros((k, len(right)), np.float32)
+                for part in _matrix_parts(units):
+                    shared += part[:k] @ part[k:].T
                 close = shared >= similarity * (size[:k, None] + size[k:] - shared)
                 for i, j in zip(*np.nonzero(close)):
                     if left[i]["root"] != right[j]["root"]:
@@ -197,7 +206,7 @@ def _links_across(split: DataFrame, sketches: DataFrame, similarity: float) -> D
     rows = stored(split.select("row").distinct(), "split-rows")
     units = sketches.join(rows, "row", "left_semi").select("row", "units")
     full = split.join(units, "row").withColumn(
-        "block", F.pmod(F.xxhash64("row"), F.ceil(F.col("n") / _BLOCK)))
+        "block", F.pmod(F.xxhash64("row"), F.ceil(F.col("rooms") / _BLOCK)))
     held = F.collect_list(F.struct("row", "root", "units"))
     few = full.where("root <> largest").groupBy("bucket", "block").agg(held.alias("few"))
     every = full.groupBy("bucket", "block").agg(held.alias("all"))
@@ -214,19 +223,19 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY) -> Da
     same = stored(sketches.where("copy is not null").groupBy("copy")
                   .agg(F.min("row").alias("row")), "texts")
     members = (sketches.join(same.select("row"), "row", "left_semi")
-               .select("row", F.explode("buckets").alias("bucket")))
+               .select("row", "room", F.explode("buckets").alias("bucket")))
     hubs = members.groupBy("bucket").agg(
-        F.count(F.lit(1)).alias("n"),
+        F.count(F.lit(1)).alias("n"), F.sum("room").alias("rooms"),
         F.min_by("row", F.xxhash64("row", "bucket")).alias("hub")).where("n > 1")
-    mates = stored(members.join(hubs, "bucket"), "bucket-mates")
+    mates = stored(members.drop("room").join(hubs, "bucket"), "bucket-mates")
     seen = mates.where("row <> hub").select(F.greatest("row", "hub").alias("a"),
                                             F.least("row", "hub").alias("b")).distinct()
     links = _linked(seen, sketches, similarity)
 
     found = components(links)
-    grouped = mates.where("n > 2").select("bucket", "row", "n").join(
+    grouped = mates.where("n > 2").select("bucket", "row", "rooms").join(
         found, F.col("row") == F.col("node"), "left").select(
-        "bucket", "row", "n", F.coalesce("root", "row").alias("root"))
+        "bucket", "row", "rooms", F.coalesce("root", "row").alias("root"))
     sizes = grouped.groupBy("bucket", "root").agg(F.count(F.lit(1)).alias("own"))
     largest = sizes.groupBy("bucket").agg(F.max_by("root", F.struct("own", "root")).alias("largest"),
                                           F.count(F.lit(1)).alias("roots")).where("roots > 1")
