@@ -17,8 +17,9 @@ from kassa.llm.tables import read_table, stored
 
 def _in_small_batches(spark: SparkSession) -> None:
     """Let Spark hand texts to Python a thousand at a time: whole documents make large batches, which
-    the JVM and Python both hold in memory. The setting stays for the rest of the session."""
+    the JVM and Python both hold in memory. The settings stay for the rest of the session."""
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "16m")
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -17,8 +17,8 @@ from tokenizers import Tokenizer
 
 # Words and stems kept per Python worker, some 200 bytes each. The frequent ones come early; when a
 # store is full, further words are encoded each time they come.
-KEPT_WORDS = 200_000
-KEPT_STEMS = 300_000
+KEPT_WORDS = 100_000
+KEPT_STEMS = 150_000
 _MARKS = ".,;:!?*&%$#|)-\""
 
 

@@ -155,7 +155,7 @@ def _pieces(path: str, end_id: int, size: int):
         names = [part.split()[0] for part in PIECES.split(", ")]
         kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.int64(),
                  pa.int32(), pa.int64()]
-        for batch in rows_of(batches, 1000):
+        for batch in rows_of(batches, 200):
             rows = []
             for doc, text in zip(batch.column("doc_id").to_pylist(),
                                  text_column(batch).to_pylist()):
