@@ -16,6 +16,7 @@ import re
 from bisect import bisect_right
 from collections.abc import Iterator
 from importlib.resources import files
+from unicodedata import normalize
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -39,27 +40,39 @@ DIGIT_WORDS = {"zero": "0", "oh": "0", "one": "1", "two": "2", "three": "3", "fo
 # Characters that look like Latin letters (Cyrillic, then Greek), and the letters they look like.
 LOOKALIKES = dict(zip("аеорсухіјѕԁһӏАВЕКМНОРСТХ" "οαινΑΒΕΗΙΚΜΝΟΡΤΧ",
                       "aeopcyxijsdhlABEKMHOPCTX" "oaivABEHIKMNOPTX"))
-_FORMS = str.maketrans(LOOKALIKES | {chr(0xFEE0 + c): chr(c) for c in range(0x21, 0x7F)})
-_ODD = re.compile(f"[{''.join(LOOKALIKES)}！-～]")
+# Wide and mathematical characters, and the digits of Arabic and Persian, stand for plain ones.
+_STYLED = {chr(c): plain for c in [*range(0xFF01, 0xFF5F), *range(0x1D400, 0x1D800)]
+           if (plain := normalize("NFKC", chr(c))).isascii()}
+_DIGITS = {chr(zero + i): str(i) for zero in (0x660, 0x6F0) for i in range(10)}
+_FORMS = str.maketrans(LOOKALIKES | _STYLED | _DIGITS)
+_ODD = re.compile(f"[{''.join(LOOKALIKES)}！-～\U0001D400-\U0001D7FF{''.join(_DIGITS)}]")
+_UNSEEN = "[\u00ad\u200b-\u200d\u2060\ufeff]+"  # characters without width
+_REFERENCE = "&(?:#0*64|#x0*40|commat);"  # "@" as markup writes it
 _WORD = "(?:" + "|".join(DIGIT_WORDS) + ")"
 # Without brackets, "at" and "dot" are ordinary words unless a top-level domain follows. Some of
 # these are words too, as in "look at the dot in the middle".
 _ENDINGS = "|".join(files("kassa.llm").joinpath("top_level_domains.txt").read_text("ascii").split())
 _NO_HOST = (r"(?!(?:the|an?|this|that|each|every|one)\s+dot\s+"
             r"(?:am|as|at|be|by|do|in|is|it|no|so|to)\b)")
+# An ending that begins a sentence, as in "at home dot It was late".
+_NO_ENDING = r"(?!(?-i:Am|As|At|Be|By|Do|In|Is|It|Me|My|No|So|To)\b)"
 _REWRITES = re.compile(
     rf"(?P<digits>\b(?:plus\s+)?{_WORD}(?:[\s-]+{_WORD})+\b)"
     r"|(?P<at>\s*[\[({<]\s*(?:at|@)\s*[\])}>]\s*"
     rf"|\s+at\s+{_NO_HOST}"
     r"(?=[a-z0-9-]+(?:\s*[\[({<]\s*(?:dot|\.)\s*[\])}>]"
-    rf"|(?:\s+dot\s+[a-z0-9-]+)*\s+dot\s+(?:{_ENDINGS})\b)))"
+    rf"|(?:\s+dot\s+[a-z0-9-]+)*\s+dot\s+{_NO_ENDING}(?:{_ENDINGS})\b))"
+    rf"|{_REFERENCE}|_at_(?=[a-z0-9-]+_dot_))"
+    rf"|(?P<unseen>{_UNSEEN})"
     rf"|(?P<bare>\s+at\s+(?=(?:[a-z0-9-]+\.)+(?:{_ENDINGS})\b))"
-    r"|(?P<dot>(?<=[a-z0-9])(?:\s*[\[({<]\s*(?:dot|\.)\s*[\])}>]\s*|\s+dot\s+)(?=[a-z0-9]))", re.I)
-# Before "at example.com": a name with a dot, digit or underscore, or one after a word for writing.
+    r"|(?P<dot>(?<=[a-z0-9])(?:\s*[\[({<]\s*(?:dot|\.)\s*[\])}>]\s*|\s+dot\s+|_dot_)(?=[a-z0-9]))", re.I)
+# A mailbox before "at": a name with a dot, digit or underscore, or one after a word for writing.
 _MAILBOX = re.compile(
-    r"(?:^|[^\w.%+-])(?:(?=[\w.%+-]*[a-z])(?=[a-z%+-]*[\d._])[\w.%+-]*[a-z0-9]"
-    r"|(?:e-?mails?|write|contact)(?:\s+(?:me|us|to|is|address))*\s*:?\s+[\w%+-]+)$", re.I | re.A)
-_HINT = re.compile(rf"\bdot\b|\bat\s+[a-z0-9-]+\.[a-z0-9]|[\[({{<]\s*(?:at|@|\.)\s*[\])}}>]|\b{_WORD}[\s-]+{_WORD}\b", re.I)
+    r"(?<![a-z0-9_.%+-])(?:(?=[a-z0-9_.%+-]*[a-z])(?=[a-z%+-]*[0-9._])[a-z0-9_.%+-]*[a-z0-9]"
+    r"|(?:e-?mails?|write|contact)(?:\s+(?:me|us|to|is|address))*\s*:?\s+[a-z0-9_%+-]+)"
+    r"(?P<gap>\s+)(?=at\s)", re.I)
+_HINT = re.compile(rf"\bdot\b|\bat\s+[a-z0-9-]+\.[a-z0-9]|[\[({{<]\s*(?:at|@|\.)\s*[\])}}>]|\b{_WORD}[\s-]+{_WORD}\b"
+                   rf"|_at_|{_REFERENCE}|{_UNSEEN}", re.I)
 _SPELLED = re.compile(rf"plus|{_WORD}", re.I)
 
 
@@ -112,14 +125,18 @@ def rewritten(text: str) -> tuple[str, list[int], list[tuple[int, int, bool]]]:
             origin.append((start, end, changed))
             length += len(piece)
 
+    mailboxes = None  # where they end
     for m in _REWRITES.finditer(text):
-        if m["bare"] and not _MAILBOX.search(text[max(0, m.start() - 100) : m.start()]):
-            continue
+        if m["bare"]:
+            if mailboxes is None:
+                mailboxes = {name.start("gap") for name in _MAILBOX.finditer(text)}
+            if m.start() not in mailboxes:
+                continue
         add(text[done : m.start()], done, m.start(), False)
         if m["digits"]:
             for word in _SPELLED.finditer(text, m.start(), m.end()):
                 add(DIGIT_WORDS.get(word[0].lower(), "+"), word.start(), word.end(), True)
-        else:
+        elif not m["unseen"]:
             add("@" if m["at"] or m["bare"] else ".", m.start(), m.end(), True)
         done = m.end()
     add(text[done:], done, len(text), False)

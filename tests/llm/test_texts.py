@@ -84,6 +84,19 @@ def test_long_texts_take_linear_time():
         personal_data.disguised_spans(text, personal_data.plain_spans(text))
 
 
+def test_rarer_disguises_and_prose():
+    # Made-up addresses and sentences.
+    styled = "".join(chr(0x1D41A + ord(c) - ord("a")) for c in "john")
+    for address in ("john_at_example_dot_com", "john&#64;example.com", f"{styled}@example.com",
+                    "jo\u200bhn@exam\u200bple.com", "j." + "o" * 300 + " at example.com"):
+        text = f"({address})"
+        spans = personal_data.disguised_spans(text, personal_data.plain_spans(text))
+        assert spans == [(1, 1 + len(address), 0)], address
+    assert personal_data.disguised_spans("host ١٩٢.١٦٨.١.١ up", []) == [(5, 16, 1)]
+    for text in ("They arrived at home dot It was late", "We met at example.com offices", "look_at_this"):
+        assert personal_data.disguised_spans(text, []) == [], text
+
+
 def test_personal_data_of_odd_rows(spark):
     docs = documents(spark, odd_texts() + [(50, "write to a@b.de")])
     found = {r["doc_id"]: r["spans"] for r in personal_data.find_personal_data(docs).collect()}
