@@ -25,7 +25,7 @@ from kassa.sources.storage import replace_table
 OUTCOMES = ("invalid", "conflict", "repeat", "stored")
 
 
-def _first_of(reasons: dict[str, Column]) -> Column:
+def first_of(reasons: dict[str, Column]) -> Column:
     return F.coalesce(*[F.when(broken, F.lit(name)) for name, broken in reasons.items()])
 
 
@@ -33,7 +33,7 @@ def judge(df: DataFrame, rules: TableRules) -> DataFrame:
     """The distinct rows of ``df`` with ``copies``, ``outcome`` (invalid, conflict or stored) and
     ``rule``, the first rule broken."""
     rows = (df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
-            .withColumn("rule", _first_of(rules.row_rules())))
+            .withColumn("rule", first_of(rules.row_rules())))
     shared = {}
     for c in rules.unique_columns():
         values = (rows.where(F.col("rule").isNull() & F.col(c).isNotNull()).groupBy(c)
@@ -41,7 +41,7 @@ def judge(df: DataFrame, rules: TableRules) -> DataFrame:
                   .select(c, F.lit(True).alias(f"_{c}_shared")))
         rows = rows.join(values, c, "left")
         shared[f"{c} repeated"] = F.col(f"_{c}_shared")
-    clash = F.when(F.col("rule").isNull(), _first_of(shared))
+    clash = F.when(F.col("rule").isNull(), first_of(shared))
     return rows.select(
         *df.columns, "copies",
         F.when(F.col("rule").isNotNull(), "invalid").when(clash.isNotNull(), "conflict")
