@@ -32,6 +32,7 @@ HIDDEN, STEPS, RATE = 24, 1500, 0.01
 GOOD = 0.7
 _REPEATED = np.uint64(0x5EED)
 _ROWS = 1024  # that are scored and handed back at a time
+_BYTES = 1 << 17  # of text whose words have their vectors in memory at a time, or one longer text
 
 
 def _signs() -> tuple[np.ndarray, np.ndarray]:
@@ -96,7 +97,7 @@ def _company(keys: np.ndarray):
         sums = np.zeros((len(keys), DIMENSIONS))
         for batch in batches:
             texts = text_column(batch)
-            for a, b in blocks(texts):
+            for a, b in blocks(texts, _BYTES):
                 words, forms = words_and_forms(texts[a:b])
                 unique, at = np.unique(forms, return_inverse=True)
                 vectors, owner = index_vectors(unique)[at], words.owners()
@@ -220,7 +221,7 @@ def _features(vectors):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = text_column(batch)
-            for a, b in blocks(texts):
+            for a, b in blocks(texts, _BYTES):
                 features = vectors.value.pooled(texts[a:b]).astype(float)
                 yield pa.record_batch(
                     [batch.column("label")[a:b], pa.array(list(features), pa.list_(pa.float64()))],
@@ -254,7 +255,7 @@ def score_quality(docs: DataFrame, model: tuple[Vectors, Network], score: str =
         vectors, network = shared.value
         for batch in rows_of(batches, _ROWS):
             texts = text_column(batch)
-            scores = [network.scores(vectors.pooled(texts[a:b])) for a, b in blocks(texts)]
+            scores = [network.scores(vectors.pooled(texts[a:b])) for a, b in blocks(texts, _BYTES)]
             yield pa.record_batch(
                 [*(batch.column(c) for c in columns),
                  pa.array(np.concatenate(scores) if scores else np.empty(0), pa.float64())],
