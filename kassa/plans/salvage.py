@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kassa.operators.joins import small_side, split_by_repeats
 from kassa.operators.rules import TableRules
 from kassa.plans import classes, loading
 from kassa.session import job_dir
@@ -32,14 +33,17 @@ def first_of(reasons: dict[str, Column]) -> Column:
 def judge(df: DataFrame, rules: TableRules) -> DataFrame:
     """The distinct rows of ``df`` with ``copies``, ``outcome`` (invalid, conflict or stored) and
     ``rule``, the first rule broken."""
-    rows = (df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
+    # A row whose id is on no other row has no copies, so only the others are grouped as a whole.
+    single, others = split_by_repeats(df, rules.id_column)
+    rows = (others.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
+            .unionByName(single.withColumn("copies", F.lit(1).cast("long")))
             .withColumn("rule", first_of(rules.row_rules())))
     shared = {}
     for c in rules.unique_columns():
         values = (rows.where(F.col("rule").isNull() & F.col(c).isNotNull()).groupBy(c)
                   .agg(F.count(F.lit(1)).alias("n")).where("n > 1")
                   .select(c, F.lit(True).alias(f"_{c}_shared")))
-        rows = rows.join(values, c, "left")
+        rows = rows.join(small_side(values), c, "left")
         shared[f"{c} repeated"] = F.col(f"_{c}_shared")
     clash = F.when(F.col("rule").isNull(), first_of(shared))
     return rows.select(

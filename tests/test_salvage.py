@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kassa import schema
-from kassa.operators.rules import PRODUCT_RULES, LoadRejected
+from kassa.operators.rules import PRODUCT_RULES, SALE_RULES, LoadRejected
 from kassa.plans import loading, salvage
 from kassa.sources import tables
 from kassa.sources.storage import read_table
@@ -67,3 +67,14 @@ def test_whole_job_from_csv_lines(spark, scratch_dir):
     assert read_table(spark, f"{scratch_dir}/tables/cities").count() > 0
     for name in ("branches", "products", "sales", "sales_by_branch", "sales_by_product"):
         assert read_table(spark, f"{scratch_dir}/tables/{name}").isEmpty()
+
+
+def test_whole_sales_are_not_shuffled_to_find_shared_ids(spark):
+    sales = tables.sales(spark, data_dir("sf0.001"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = salvage.judge(sales, SALE_RULES)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "SortMergeJoin" not in plan
