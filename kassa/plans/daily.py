@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, LongType, StringType, StructField, StructType
 
 from kassa import schema
+from kassa.operators.joins import small_side, split_by_repeats
 from kassa.operators.rules import SALE_RULES
 from kassa.plans import classes, loading
 from kassa.plans.repair import repaired_keys
@@ -32,6 +33,7 @@ from kassa.sources.partitioned import current_parts, read_parts, replace_parts
 from kassa.sources.storage import replace_table
 
 _SALE = list(schema.SALE_COLUMNS)
+FEW_DELIVERIES = 31
 RECEIVED = StructType([
     *schema.EXPORTED_SALES_SCHEMA.fields, StructField("copies", LongType()),
     StructField("rule", StringType()), StructField("first", BooleanType()),
@@ -64,16 +66,21 @@ def receive(sales: DataFrame, branches: DataFrame, products: DataFrame, root: st
         return
     pending = sales.where(_delivered(days))
     repairs = replace_table(repaired_keys(pending, branches, products), f"{root}/repaired_keys")
-    rows = (with_repaired_keys(pending, repairs).groupBy("delivery_date", *_SALE)
-            .agg(F.count(F.lit(1)).alias("copies"))
-            .withColumn("rule", first_of(SALE_RULES.row_rules())))
     # Sales received before count as the earliest delivery, with no rows of their own here.
     before = read_parts(spark, path, "delivery_date", RECEIVED).where("first").select(
-        *_SALE, F.lit(0).cast("long").alias("copies"), "rule", F.lit(None).cast("date").alias("delivery_date"))
-    order = Window.partitionBy(*_SALE).orderBy(F.col("copies") > 0, F.asc_nulls_first("delivery_date"))
-    judged = (rows.unionByName(before).withColumn("first", F.row_number().over(order) == 1)
-              .where("copies > 0"))
-    replace_parts(judged.select(*RECEIVED.fieldNames()), path, "delivery_date", days)
+        F.lit(None).cast("date").alias("delivery_date"), *_SALE, F.lit(False).alias("new"))
+    rows = with_repaired_keys(pending, repairs).select("delivery_date", *_SALE, F.lit(True).alias("new"))
+    # A sale whose id is on no other row is the first and only one of its kind.
+    single, others = split_by_repeats(rows.unionByName(before), "sale_id")
+    order = Window.partitionBy(*_SALE).orderBy("new", F.asc_nulls_first("delivery_date"))
+    counted = (others.groupBy(*others.columns).agg(F.count(F.lit(1)).alias("copies"))
+               .withColumn("first", F.row_number().over(order) == 1))
+    judged = counted.unionByName(single.withColumns(
+        {"copies": F.lit(1).cast("long"), "first": F.lit(True)})).where("new").withColumn(
+        "rule", first_of(SALE_RULES.row_rules()))
+    # Few deliveries make few files, even when every task writes into each.
+    replace_parts(judged.select(*RECEIVED.fieldNames()), path, "delivery_date", days,
+                  dealt=len(days) <= FEW_DELIVERIES)
 
 
 def merge_latest(spark: SparkSession, root: str) -> None:
@@ -87,8 +94,8 @@ def merge_latest(spark: SparkSession, root: str) -> None:
 def judged_rows(spark: SparkSession, root: str) -> DataFrame:
     """All received rows with ``copies``, ``outcome`` and ``rule``; of a stored row with several copies
     one is stored and the others are repeats."""
-    clashing = quarantined_sales(spark, f"{root}/sales").select(
-        "sale_id", F.lit("sale_id repeated").alias("clash")).distinct()
+    clashing = small_side(quarantined_sales(spark, f"{root}/sales").select(
+        "sale_id", F.lit("sale_id repeated").alias("clash")).distinct())
     rows = read_parts(spark, f"{root}/received", "delivery_date", RECEIVED).join(clashing, "sale_id", "left")
     repeat = F.when(~F.col("first"), "row repeated")
     return rows.select(

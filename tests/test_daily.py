@@ -80,3 +80,16 @@ def test_deliveries_in_turn_and_after_a_stop(spark, scratch_dir, small, monkeypa
     assert partitioned.current_parts(spark, f"{root}/sales") == parts
     assert rows_of(upkeep.merged_sales(spark, f"{root}/sales")) == rows_of(
         upkeep.merged_sales(spark, f"{scratch_dir}/at-once/sales"))
+
+
+def test_whole_sales_are_not_shuffled_to_find_their_outcome(spark, scratch_dir, small):
+    sales, branches, products, _ = small
+    daily.receive(sales, branches, products, scratch_dir)
+    daily.merge_latest(spark, scratch_dir)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = daily.judged_rows(spark, scratch_dir)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "SortMergeJoin" not in plan
